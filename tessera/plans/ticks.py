@@ -7,10 +7,11 @@ indexes, summary) under a job folder, overwriting an earlier run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats as st
+from tessera.operators import synthesis as sy
 from tessera.operators import ticks as tk
 from tessera.operators import windows as wn
 from tessera.operators.numbering import number_in_file_order
@@ -211,3 +212,90 @@ def rolling_normality(spark: SparkSession, data_dir: str, symbol: str = "QRX",
     windowed = wn.sliding_row_windows(signal, size, step, _row_count(lines))
     report = st.normality_report(windowed, "price", ["window_id"])
     return report.select("window_id", "n", "mean", "sd", "skew", "kurt", "jb", "normal_95")
+
+
+def signal_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed signal rows of the scrub, with their raw line."""
+    classified = tk.classify_ticks(_lines(spark, data_dir))
+    return classified.where(F.col("noise_reason").isNull()).select(
+        "tick_id", "symbol", "file_path", "line_no", "ts", "price", "units", "line")
+
+
+def write_lines_and_read_back(spark: SparkSession, rendered: DataFrame, out: str) -> DataFrame:
+    """Write ``line`` as headerless text under ``out/symbol=SYM/`` and read it back.
+
+    Files hold time-ordered lines of one symbol; a hot symbol is range-split
+    over several files.  The lines read back are matched to their rows by
+    (symbol, line, occurrence), so rows whose rendered lines are identical
+    share them in any order and every row gets exactly one line.
+    """
+    n = spark.sparkContext.defaultParallelism
+    (rendered.select("symbol", "ts", "tick_id", "line")
+     .repartitionByRange(n, "symbol", "ts", "tick_id")
+     .sortWithinPartitions("symbol", "ts", "tick_id")
+     .select("symbol", "line")
+     .write.mode("overwrite").partitionBy("symbol").text(out))
+    back = spark.read.text(out).select("symbol", F.col("value").alias("line"))
+    occurrence = F.row_number().over(Window.partitionBy("symbol", "line").orderBy(F.lit(1)))
+    back = back.withColumn("_k", occurrence)
+    ours = rendered.withColumn("_k", F.row_number().over(
+        Window.partitionBy("symbol", "line").orderBy("tick_id")))
+    return ours.select("tick_id", "symbol", "line", "_k").join(back, ["symbol", "line", "_k"]).drop("_k")
+
+
+def write_tick_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Signal ticks with a timestamp, written back as tick text lines and read back."""
+    out = out_dir or work_dir(spark, "tick_lines_text")
+    rows = signal_ticks(spark, data_dir).where(F.col("ts").isNotNull())
+    rendered = sy.render_lines(sy.timestamp_text(rows.drop("line"), None))
+    return write_lines_and_read_back(spark, rendered, out).select("tick_id", "line")
+
+
+def inject_and_rescrub(ticks: DataFrame, seed: int = 0, p: float = sy.NOISE_P) -> DataFrame:
+    """Corrupt parsed ticks field by field, render them as lines and scrub them again.
+
+    ``ticks`` needs tick_id, symbol, file_path, line_no, ts_text, price and
+    units.  Returns the rows with truth flags and the new noise_reason.
+    """
+    noisy = sy.render_lines(sy.inject_noise(ticks, seed, p))
+    rescrubbed = tk.classify_ticks(noisy.select("tick_id", "symbol", "file_path", "line_no", "line"))
+    truth = noisy.select("tick_id", "ts_injected", "price_injected", "units_injected")
+    return rescrubbed.select("tick_id", "noise_reason").join(truth, "tick_id")
+
+
+def recovery_scores(judged: DataFrame) -> DataFrame:
+    """Per corrupted field: rows, injected rows and injected rows the scrub flagged."""
+    caught = F.col("noise_reason").isNotNull()
+    per_field = judged.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col(f"{f}_injected")).alias(f"{f}_n") for f in ("ts", "price", "units")],
+        *[F.count_if(F.col(f"{f}_injected") & caught).alias(f"{f}_c") for f in ("ts", "price", "units")])
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col("n_rows").alias("n_rows"),
+                              F.col(f"{f}_n").alias("n_injected"), F.col(f"{f}_c").alias("n_caught"))
+                     for f in ("ts", "price", "units")])
+    return per_field.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def inject_tick_noise(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How well the scrub recovers noise injected into the signal ticks, per field."""
+    clean = sy.timestamp_text(signal_ticks(spark, data_dir))
+    return recovery_scores(inject_and_rescrub(clean.drop("line"), seed))
+
+
+def tick_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   seed: int = 0) -> DataFrame:
+    """A noisy synthetic feed as large as the tick table, written as tick lines.
+
+    The row count and start time come from the tick table; the ticks are
+    generated, corrupted field by field, rendered and written under
+    ``out_dir``.  Returns the written lines with their truth flags.
+    """
+    out = out_dir or work_dir(spark, "tick_synthesis")
+    lines = _lines(spark, data_dir)
+    parsed = tk.parse_ticks(tk.clean_lines(lines))
+    size = parsed.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("start")).first()
+    start = str(size["start"] or "2024-01-02 09:30:00")
+    ticks = sy.generate_ticks(spark, int(size["n"]), start, seed)
+    noisy = sy.render_lines(sy.inject_noise(sy.timestamp_text(ticks, None), seed))
+    noisy.select("line").write.mode("overwrite").text(out)
+    return noisy.select("tick_id", "ts", "line", "ts_injected", "price_injected", "units_injected")
