@@ -76,31 +76,30 @@ def sigma_stats(firsts: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame
             .agg(F.avg("_price").alias("_mean"), F.stddev_pop("_price").alias("_sd")))
 
 
-def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Parse every line and give it a ``noise_reason`` (NULL for signal).
+def prepare_lines(lines: DataFrame) -> DataFrame:
+    """Row-local work of the scrub: strip one CR, flag malformed lines, parse fields.
 
-    The first rule that hits names the reason: ``malformed``; ``duplicate``
-    (a lower copy of the same text in the group); ``price_outlier``
-    (|price - mean| > k * population sd, over the group's well-formed first
-    occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
-    ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
-
-    Plan: one map-side-combined aggregation of well-formed lines by
-    (group, line) gives first positions and, aggregated again, the group
-    statistics; the lines are joined back to both.  The statistics table has
-    one row per group and is broadcast by adaptive execution when small.
+    ``price`` and ``units`` are NULL on malformed lines.
     """
     prepared = parse_ticks(flag_malformed(clean_lines(lines)))
-    prepared = (prepared
-                .withColumn("price", F.when(~F.col("malformed"), F.col("price")))
-                .withColumn("units", F.when(~F.col("malformed"), F.col("units"))))
-    firsts = first_occurrences(prepared.where(~F.col("malformed")), by)
-    stats = sigma_stats(firsts, by)
+    return (prepared
+            .withColumn("price", F.when(~F.col("malformed"), F.col("price")))
+            .withColumn("units", F.when(~F.col("malformed"), F.col("units"))))
+
+
+def judge_lines(prepared: DataFrame, firsts: DataFrame, stats: DataFrame, k: float = 3.0,
+                by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Give prepared lines their ``noise_reason`` from first positions and group statistics.
+
+    ``firsts`` has (by..., line, _first) for well-formed lines and ``stats``
+    (by..., _mean, _sd).  Adds ``duplicate``, ``z``, ``outlier`` and
+    ``noise_reason``.
+    """
     pos = F.struct("file_path", "line_no", "tick_id")
     joined = (prepared
-              .join(firsts.drop("_price"), [*by, "line"], "left")
+              .join(firsts.select(*by, "line", "_first"), [*by, "line"], "left")
               .withColumn("duplicate", ~F.col("malformed") & (pos != F.col("_first")))
-              .join(stats, list(by), "left"))
+              .join(stats.select(*by, "_mean", "_sd"), list(by), "left"))
     dev = F.abs(F.col("price") - F.col("_mean"))
     z = F.when(F.col("_sd") > 0, (F.col("price") - F.col("_mean")) / F.col("_sd"))
     outlier = (F.col("_sd") > 0) & (dev > F.lit(k) * F.col("_sd"))
@@ -116,6 +115,27 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
             .drop("_first", "_mean", "_sd"))
 
 
+def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Parse every line and give it a ``noise_reason`` (NULL for signal).
+
+    The first rule that hits names the reason: ``malformed``; ``duplicate``
+    (a lower copy of the same text in the group); ``price_outlier``
+    (|price - mean| > k * population sd, over the group's well-formed first
+    occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
+    ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
+
+    Plan: one map-side-combined aggregation of well-formed lines by
+    (group, line) gives first positions and, aggregated again, the group
+    statistics; the lines are joined back to both.  The statistics table has
+    one row per group and is broadcast by adaptive execution when small.
+    The statistics need only one row per distinct line, which is why a line
+    repeated across a third of the input costs no more than any other.
+    """
+    prepared = prepare_lines(lines)
+    firsts = first_occurrences(prepared.where(~F.col("malformed")), by)
+    return judge_lines(prepared, firsts, sigma_stats(firsts, by), k, by)
+
+
 def flag_sigma_outliers(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Rows neither malformed nor duplicate, with ``z`` and ``outlier``.
 
