@@ -9,6 +9,7 @@ from tessera.functions.patterns import COMPANY_TERMS
 from tessera.operators import posts as ps
 from tessera.operators import sentiment as sn
 from tessera.sources import archive as ar
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 USER_TYPE = ("struct<id_str:string,favourites_count:bigint,followers_count:bigint,"
@@ -23,9 +24,17 @@ def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.filter_posts(_lines(spark, data_dir))
 
 
-def read_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visible archive line as a post record or a corrupt record."""
-    return ar.read_post_archive(_lines(spark, data_dir))
+def read_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every visible archive line as a post record or a corrupt record.
+
+    Lines that are not JSON objects are also written to a quarantine folder
+    with their position, so that they can be inspected or replayed.
+    """
+    out = out_dir or work_dir(spark, "post_quarantine")
+    records = ar.read_post_archive(_lines(spark, data_dir))
+    (records.where(F.col("corrupt_record").isNotNull())
+     .select("line_id", "file_path", "corrupt_record").write.mode("overwrite").parquet(out))
+    return records
 
 
 def list_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +82,16 @@ def alnum_money_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.alnum_money_counts(english_posts(spark, data_dir)).select("line_id", "n_alnum", "n_money")
 
 
-def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat seventeen-column feature record of every English post."""
-    return ps.post_features(english_posts(spark, data_dir))
+def post_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flat seventeen-column feature record of every English post, written as a table."""
+    out = out_dir or work_dir(spark, "post_features")
+    ps.post_features(english_posts(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def daily_post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: distinct posts and the sums of the twelve count features."""
-    return ps.daily_post_features(post_features(spark, data_dir))
+    return ps.daily_post_features(ps.post_features(english_posts(spark, data_dir)))
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
