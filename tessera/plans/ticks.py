@@ -25,6 +25,208 @@ CLASSIFIED_COLUMNS = ["tick_id", "symbol", "file_path", "line_no", "ts", "price"
                       "noise_reason"]
 
 
+# Standard SQL statements of the tick queries over a ``tick_lines`` table.
+# They state each result independently of the Spark plans and serve as
+# their test oracles.
+
+# Lines without one trailing CR, split into fields, parsed, and flagged malformed.
+_PREPARED_SQL = r"""
+raw AS (
+  SELECT tick_id, symbol, file_path, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM tick_lines
+), fields AS (
+  SELECT *, string_split(line, ',')[1] AS f1, string_split(line, ',')[2] AS f2,
+         string_split(line, ',')[3] AS f3
+  FROM raw
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f2, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f2 AS DOUBLE) END AS p,
+    CASE WHEN regexp_full_match(f3, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f3 AS DOUBLE) END AS u,
+    CASE WHEN regexp_full_match(f1, '[0-9]{8}:[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+') THEN
+      try_strptime(substr(f1, 1, 4) || '-' || substr(f1, 5, 2) || '-' || substr(f1, 7, 2) || ' ' ||
+                   substr(f1, 10, 8) || '.' || rpad(substr(f1, 19, 6), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
+    END AS ts
+  FROM fields
+), flagged AS (
+  SELECT *,
+    (line IS NULL OR NOT regexp_full_match(line, '[0-9]{8}(:[0-9]{2}){3}\.[0-9]+,[1-9][0-9.]+,[0-9.]+')
+     OR p IS NULL OR u IS NULL) AS malformed
+  FROM parsed
+)"""
+
+# Lines numbered 1.. in file order (files by path, lines by number).
+_NUMBERED_SQL = r"""
+numbered AS (
+  SELECT row_number() OVER (ORDER BY file_path, line_no, tick_id) AS row_id, *
+  FROM tick_lines
+)"""
+
+
+def _scrub_sql(group: str, source: str = "flagged") -> str:
+    """CTEs ``ranked``, ``stats`` and ``scrubbed`` with repeats and outliers judged per ``group``."""
+    return rf"""
+ranked AS (
+  SELECT *,
+    CASE WHEN NOT malformed THEN row_number() OVER (
+      PARTITION BY {group}, line, malformed ORDER BY file_path, line_no, tick_id) END AS copy_no
+  FROM {source}
+), stats AS (
+  SELECT {group}, avg(p) AS mean, stddev_pop(p) AS sd
+  FROM ranked WHERE NOT malformed AND copy_no = 1 GROUP BY {group}
+), scrubbed AS (
+  SELECT r.*, CASE WHEN NOT r.malformed THEN r.p END AS price,
+         CASE WHEN NOT r.malformed THEN r.u END AS units,
+         CASE WHEN NOT r.malformed AND r.copy_no = 1 THEN
+           CASE WHEN s.sd > 0 THEN (r.p - s.mean) / s.sd END END AS z,
+         CASE WHEN NOT r.malformed AND r.copy_no = 1 THEN coalesce(abs(r.p - s.mean) > 3 * s.sd, false)
+         END AS outlier,
+         CASE WHEN r.malformed THEN 'malformed'
+              WHEN r.copy_no > 1 THEN 'duplicate'
+              WHEN abs(r.p - s.mean) > 3 * s.sd THEN 'price_outlier'
+              WHEN r.u = 0 THEN 'zero_volume' END AS noise_reason
+  FROM ranked r LEFT JOIN stats s ON r.{group} = s.{group}
+)"""
+
+
+def _normality_sql(group: str, source: str, jb_legacy: bool = True) -> str:
+    """Normality report per ``group`` over ``source`` (columns group, price)."""
+    legacy = "round(jb_legacy, 4) AS jb_legacy, " if jb_legacy else ""
+    verdicts = "jb <= 5.99 AS normal_95, jb <= 9.21 AS normal_99" if jb_legacy else "jb <= 5.99 AS normal_95"
+    return rf"""
+centre AS (SELECT {group}, count(*) AS n, avg(price) AS mean, stddev_samp(price) AS sd
+           FROM {source} GROUP BY {group}),
+moments AS (
+  SELECT c.{group}, c.n, c.mean, c.sd,
+         avg(power(s.price - c.mean, 3)) AS m3, avg(power(s.price - c.mean, 4)) AS m4
+  FROM {source} s JOIN centre c ON s.{group} = c.{group} GROUP BY c.{group}, c.n, c.mean, c.sd
+), shaped AS (
+  SELECT *, CASE WHEN n >= 2 AND sd > 0 THEN m3 / power(sd, 3) END AS skew,
+         CASE WHEN n >= 2 AND sd > 0 THEN m4 / power(sd, 4) END AS kurt
+  FROM moments
+), tested AS (
+  SELECT *, n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4) AS jb,
+         n / 24.0 * (skew * skew + (kurt - 3) * (kurt - 3)) AS jb_legacy
+  FROM shaped
+)
+SELECT {group}, CAST(n AS BIGINT) AS n, round(mean, 4) AS mean,
+       round(CASE WHEN n >= 2 AND sd > 0 THEN sd END, 4) AS sd,
+       round(skew, 4) AS skew, round(kurt, 4) AS kurt, round(jb, 4) AS jb, {legacy}{verdicts}
+FROM tested"""
+
+
+_SIGNAL_SQL = "signal AS (SELECT symbol, price FROM scrubbed WHERE noise_reason IS NULL AND price IS NOT NULL)"
+
+# The scrub: one row per line with its parsed fields and noise reason.
+SCRUBBED_TICKS_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")}
+SELECT tick_id, symbol, file_path, line_no, ts, price, units, noise_reason FROM scrubbed"""
+
+# Normality report of the scrubbed prices per symbol.
+TICK_NORMALITY_SQL = f"WITH {_PREPARED_SQL}, {_scrub_sql('symbol')}, {_SIGNAL_SQL}, {_normality_sql('symbol', 'signal')}"
+
+# Parsed fields of every line.
+PARSED_TICKS_SQL = f"WITH {_PREPARED_SQL} SELECT tick_id, ts, p AS price, u AS units FROM flagged"
+
+# Malformed flag of every line.
+MALFORMED_TICKS_SQL = f"WITH {_PREPARED_SQL} SELECT tick_id, malformed FROM flagged"
+
+# Repeat flag of every non-NULL line within its symbol.
+DUPLICATE_LINES_SQL = f"""WITH {_PREPARED_SQL}
+SELECT tick_id, row_number() OVER (PARTITION BY symbol, line ORDER BY file_path, line_no, tick_id) > 1
+       AS duplicate
+FROM flagged WHERE line IS NOT NULL"""
+
+# z-score and 3-sigma verdict of each well-formed first occurrence.
+SIGMA_OUTLIERS_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")}
+SELECT tick_id, z, outlier FROM scrubbed WHERE NOT malformed AND copy_no = 1"""
+
+# Zero-volume flag of every line.
+ZERO_VOLUME_SQL = f"WITH {_PREPARED_SQL} SELECT tick_id, coalesce(p > 0 AND u = 0, false) AS zero_volume FROM flagged"
+
+# Per-symbol counts of rows, noise and each reason.
+SCRUB_SUMMARY_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")}
+SELECT symbol, count(*) AS n_rows, count(noise_reason) AS n_noise,
+       count(*) FILTER (WHERE noise_reason IS NULL) AS n_signal,
+       count(*) FILTER (WHERE noise_reason = 'malformed') AS n_malformed,
+       count(*) FILTER (WHERE noise_reason = 'duplicate') AS n_duplicate,
+       count(*) FILTER (WHERE noise_reason = 'price_outlier') AS n_price_outlier,
+       count(*) FILTER (WHERE noise_reason = 'zero_volume') AS n_zero_volume
+FROM scrubbed GROUP BY symbol"""
+
+# Dense row numbers in file order.
+NUMBERED_LINES_SQL = f"""WITH {_NUMBERED_SQL}
+SELECT row_id, tick_id, file_path, line_no,
+       CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+FROM numbered"""
+
+# Rows 1000 .. 1499 of the numbered lines.
+SLICE_ROWS_SQL = f"""WITH {_NUMBERED_SQL}
+SELECT row_id, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+FROM numbered WHERE row_id BETWEEN 1000 AND 1499"""
+
+# Tumbling chunks of 10000 numbered lines.
+ROW_CHUNKS_SQL = f"""WITH {_NUMBERED_SQL}
+SELECT row_id, (row_id - 1) // 10000 AS chunk_id, (row_id - 1) % 10000 AS pos FROM numbered"""
+
+# Memberships of full sliding windows of 1000 rows starting every 500 rows.
+SLIDING_WINDOWS_SQL = f"""WITH {_NUMBERED_SQL},
+total AS (SELECT count(*) AS n FROM tick_lines),
+windows AS (SELECT w FROM total, range(0, (n - 1000) // 500 + 1) t(w) WHERE n >= 1000)
+SELECT CAST(w AS BIGINT) AS window_id, row_id FROM numbered JOIN windows
+  ON row_id BETWEEN w * 500 + 1 AND w * 500 + 1000"""
+
+# Row numbers of the signal lines.
+SIGNAL_INDEX_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")},
+numbered AS (SELECT tick_id, row_number() OVER (ORDER BY file_path, line_no, tick_id) AS row_id FROM tick_lines)
+SELECT n.row_id, n.tick_id FROM numbered n JOIN scrubbed s USING (tick_id) WHERE s.noise_reason IS NULL"""
+
+# Lines whose row number is not in the noise index, with parsed price.
+EXCLUDE_NOISE_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")},
+numbered AS (SELECT tick_id, row_number() OVER (ORDER BY file_path, line_no, tick_id) AS row_id FROM tick_lines)
+SELECT n.row_id, n.tick_id, s.p AS price FROM numbered n JOIN scrubbed s USING (tick_id)
+WHERE s.noise_reason IS NULL"""
+
+_MOMENTS_SQL = f"""WITH {_PREPARED_SQL}, {_scrub_sql("symbol")}, {_SIGNAL_SQL},
+centre AS (SELECT symbol, count(*) AS n, avg(price) AS mean FROM signal GROUP BY symbol),
+sums AS (
+  SELECT c.symbol, c.n, c.mean, sum(power(s.price - c.mean, 2)) AS s2,
+         sum(power(s.price - c.mean, 3)) AS s3, sum(power(s.price - c.mean, 4)) AS s4
+  FROM signal s JOIN centre c USING (symbol) GROUP BY c.symbol, c.n, c.mean
+), shape AS (
+  SELECT *, CASE WHEN s2 > 0 THEN (s3 / n) / power(s2 / n, 1.5) END AS skewness,
+         CASE WHEN s2 > 0 THEN (s4 / n) / power(s2 / n, 2) - 3 END AS kurtosis
+  FROM sums
+)"""
+
+# Per symbol: n, mean and the deviation power sums of the signal prices.
+CENTRAL_MOMENT_SUMS_SQL = f"{_MOMENTS_SQL} SELECT symbol, CAST(n AS BIGINT) AS n, mean, s2, s3, s4 FROM shape"
+
+# Per symbol: population skewness and excess kurtosis of the signal prices.
+SHAPE_STATS_SQL = f"{_MOMENTS_SQL} SELECT symbol, CAST(n AS BIGINT) AS n, skewness, kurtosis FROM shape"
+
+# Per symbol: the third standardized moment of the signal prices.
+STANDARDIZED_MOMENT_SQL = f"{_MOMENTS_SQL} SELECT symbol, skewness AS moment FROM shape"
+
+# Per symbol: Jarque-Bera statistic from the population shape statistics.
+JARQUE_BERA_SQL = f"""{_MOMENTS_SQL}, jb AS (
+  SELECT symbol, n, n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4) AS jb FROM shape)
+SELECT symbol, CAST(n AS BIGINT) AS n, jb, jb <= 5.99 AS a95, jb <= 9.21 AS a99, jb <= 13.8 AS a999 FROM jb"""
+
+_CHUNKED_SQL = f"""WITH {_PREPARED_SQL},
+chunked AS (
+  SELECT (row_number() OVER (ORDER BY file_path, line_no, tick_id)) AS row_id, *
+  FROM flagged
+), grouped AS (SELECT *, (row_id - 1) // 10000 AS chunk_id FROM chunked), {_scrub_sql("chunk_id", "grouped")}"""
+
+# Scrub with repeats and outliers judged within chunks of 10000 numbered lines.
+CHUNKED_SCRUB_SQL = f"{_CHUNKED_SQL} SELECT row_id, chunk_id, noise_reason FROM scrubbed"
+
+# Normality report per chunk of the chunk-scrubbed signal prices.
+CHUNK_NORMALITY_SQL = f"""{_CHUNKED_SQL},
+signal AS (SELECT chunk_id, price FROM scrubbed WHERE noise_reason IS NULL AND price IS NOT NULL),
+{_normality_sql("chunk_id", "signal")}"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_lines")
 
