@@ -8,8 +8,8 @@ TICK_LINE = r"^[0-9]{8}(:[0-9]{2}){3}\.[0-9]+,[1-9][0-9.]+,[0-9.]+\z"
 # A plain decimal number: optional sign, digits with at most one point.
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
-# Tick timestamp field yyyyMMdd:HH:mm:ss.fraction, with capture groups.
-TICK_TS = r"^([0-9]{4})([0-9]{2})([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]+)\z"
+# Tick timestamp field yyyyMMdd:HH:mm:ss.fraction.
+TICK_TS = r"^[0-9]{8}:[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+\z"
 
 # Unicode white space as Python's str.isspace sees it: ASCII white space,
 # the separator categories, NEL and the four information separators.

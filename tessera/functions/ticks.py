@@ -28,17 +28,16 @@ def parse_tick_ts(text: Column) -> Column:
 
     The fraction is cut to 6 digits.  A field that does not match, or names a
     time that does not exist (month 13, Feb 30, hour 25, second 60), gives
-    NULL.  The result does not depend on the session time zone.
+    NULL.  One pattern test checks the shape; the parts are then fixed-width
+    substrings.  The result does not depend on the session time zone.
     """
-    def grp(i: int) -> Column:
-        return F.regexp_extract(text, TICK_TS, i)
-
-    frac = F.rpad(F.substring(grp(7), 1, 6), 6, "0")
-    seconds = F.concat(grp(6), F.lit("."), frac).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        grp(1).cast("int"), grp(2).cast("int"), grp(3).cast("int"),
-        grp(4).cast("int"), grp(5).cast("int"), seconds)
-    return F.when(text.rlike(TICK_TS) & (grp(6).cast("int") < 60), ts)
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    frac = F.rpad(F.substring(text, 19, 6), 6, "0")
+    seconds = F.concat(F.substring(text, 16, 2), F.lit("."), frac).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(13, 2), seconds)
+    return F.when(text.rlike(TICK_TS) & (part(16, 2) < 60), ts)
 
 
 def is_well_formed(line: Column) -> Column:

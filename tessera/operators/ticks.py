@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.patterns import TICK_LINE
 from tessera.functions.ticks import field, is_well_formed, parse_decimal, parse_tick_ts, strip_cr
 
 NOISE_REASONS = ["malformed", "duplicate", "price_outlier", "zero_volume"]
@@ -79,12 +80,21 @@ def sigma_stats(firsts: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Row-local work of the scrub: strip one CR, flag malformed lines, parse fields.
 
-    ``price`` and ``units`` are NULL on malformed lines.
+    The line is split once and each field parsed once; ``price`` and
+    ``units`` are NULL on malformed lines.
     """
-    prepared = parse_ticks(flag_malformed(clean_lines(lines)))
-    return (prepared
-            .withColumn("price", F.when(~F.col("malformed"), F.col("price")))
-            .withColumn("units", F.when(~F.col("malformed"), F.col("units"))))
+    stripped = lines.withColumn("line", strip_cr(F.col("line")))
+    parts = F.split(F.col("line"), ",", -1)
+    parsed = stripped.select(
+        "*", parse_tick_ts(F.try_element_at(parts, F.lit(1))).alias("ts"),
+        parse_decimal(F.try_element_at(parts, F.lit(2))).alias("_price"),
+        parse_decimal(F.try_element_at(parts, F.lit(3))).alias("_units"))
+    malformed = (F.col("line").isNull() | ~F.col("line").rlike(TICK_LINE)
+                 | F.col("_price").isNull() | F.col("_units").isNull())
+    return (parsed.withColumn("malformed", malformed)
+            .withColumn("price", F.when(~F.col("malformed"), F.col("_price")))
+            .withColumn("units", F.when(~F.col("malformed"), F.col("_units")))
+            .drop("_price", "_units"))
 
 
 def judge_lines(prepared: DataFrame, firsts: DataFrame, stats: DataFrame, k: float = 3.0,
