@@ -24,6 +24,64 @@ COMPANY_PAIRS = [("IBM", "tf_ibm", "close_ibm"), ("MSFT", "tf_ms", "close_msft")
                  ("YHOO", "tf_yh", "close_yhoo")]
 
 
+# Standard SQL statements of the price queries over ``daily_closes``; they
+# serve as test oracles of the Spark plans.
+_RETURNS_SQL = """
+closes AS (SELECT DISTINCT symbol, trade_date, adj_close FROM daily_closes),
+calendar AS (SELECT DISTINCT trade_date AS date FROM daily_closes),
+firsts AS (SELECT symbol, min(trade_date) AS first_date FROM closes GROUP BY symbol),
+filled AS (
+  SELECT f.symbol, c.date, x.adj_close
+  FROM firsts f JOIN calendar c ON c.date >= f.first_date
+  LEFT JOIN closes x ON x.symbol = f.symbol AND x.trade_date = c.date
+), returns AS (
+  SELECT symbol, date, ln(adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY date)) AS ret
+  FROM filled
+)"""
+
+# Daily log returns on the trading calendar.
+LOG_RETURNS_SQL = f"WITH {_RETURNS_SQL} SELECT symbol, date, ret FROM returns"
+
+# Count of returns and annualized mean return per symbol.
+ANNUALIZED_RETURNS_SQL = f"""WITH {_RETURNS_SQL}
+SELECT symbol, count(ret) AS n_returns, avg(ret) * 252 AS mu FROM returns GROUP BY symbol"""
+
+# Adjusted closes over each symbol's first adjusted close.
+REBASED_PRICES_SQL = """WITH closes AS (SELECT DISTINCT symbol, trade_date, adj_close FROM daily_closes)
+SELECT symbol, trade_date AS date,
+       adj_close / first_value(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS rebased
+FROM closes"""
+
+# Closes of the five tracked symbols, one row per date.
+WIDE_CLOSES_SQL = """WITH closes AS (
+  SELECT DISTINCT symbol, trade_date, close FROM daily_closes
+  WHERE symbol IN ('IBM', 'MSFT', 'NVDA', 'SBUX', 'YHOO'))
+SELECT trade_date AS date,
+       max(close) FILTER (WHERE symbol = 'IBM') AS close_ibm,
+       max(close) FILTER (WHERE symbol = 'MSFT') AS close_msft,
+       max(close) FILTER (WHERE symbol = 'NVDA') AS close_nvda,
+       max(close) FILTER (WHERE symbol = 'SBUX') AS close_sbux,
+       max(close) FILTER (WHERE symbol = 'YHOO') AS close_yhoo
+FROM closes GROUP BY trade_date"""
+
+# Adjusted closes of six symbols on every trading date from 2024-02-01 to 2024-11-29.
+PRICE_PANEL_SQL = """WITH dates AS (
+  SELECT DISTINCT trade_date AS date FROM daily_closes
+  WHERE trade_date BETWEEN DATE '2024-02-01' AND DATE '2024-11-29'),
+symbols AS (SELECT unnest(['IBM', 'MSFT', 'NVDA', 'SBUX', 'YHOO', 'MKTX']) AS symbol),
+closes AS (SELECT DISTINCT symbol, trade_date, adj_close FROM daily_closes)
+SELECT d.date, s.symbol, c.adj_close
+FROM dates d CROSS JOIN symbols s
+LEFT JOIN closes c ON c.symbol = s.symbol AND c.trade_date = d.date"""
+
+# Alpha and beta of each symbol's returns on the index's returns.
+BENCHMARK_BETA_SQL = f"""WITH {_RETURNS_SQL},
+idx AS (SELECT date, ret AS x FROM returns WHERE symbol = 'MKTX')
+SELECT r.symbol, count(*) FILTER (WHERE r.ret IS NOT NULL AND i.x IS NOT NULL) AS n,
+       regr_intercept(r.ret, i.x) AS alpha, regr_slope(r.ret, i.x) AS beta
+FROM returns r LEFT JOIN idx i USING (date) WHERE r.symbol <> 'MKTX' GROUP BY r.symbol"""
+
+
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_closes")
 

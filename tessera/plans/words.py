@@ -10,6 +10,52 @@ from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
+# Standard SQL statements of the word-count queries over ``corpus_lines`` and
+# ``stop_words``; they serve as test oracles of the Spark plans.
+
+# Tokens: lower-cased runs outside white space, ASCII '!'..'_' and '{', '|', '}'.
+_TOKENS_SQL = r"""
+tokens AS (
+  SELECT line_id, doc_name,
+         regexp_extract_all(lower(text), '[^\s\x{0b}\p{Z}\x{85}\x{1c}-\x{1f}\x{21}-\x{5F}\x{7B}-\x{7D}]+')
+           AS tokens
+  FROM corpus_lines
+), terms AS (
+  SELECT doc_name, unnest(tokens) AS term FROM tokens
+)"""
+
+# Word tokens of every corpus line.
+TOKENIZED_LINES_SQL = f"WITH {_TOKENS_SQL} SELECT line_id, tokens FROM tokens"
+
+# Every term with its count and rank (falling count, then term).
+TERM_COUNTS_SQL = f"""WITH {_TOKENS_SQL},
+counts AS (SELECT term, count(*) AS n FROM terms GROUP BY term)
+SELECT term, n, row_number() OVER (ORDER BY n DESC, term) AS rank FROM counts"""
+
+# The 100 most frequent terms.
+TOP_TERMS_SQL = f"""WITH {_TOKENS_SQL},
+counts AS (SELECT term, count(*) AS n FROM terms GROUP BY term),
+ranked AS (SELECT row_number() OVER (ORDER BY n DESC, term) AS rank, term, n FROM counts)
+SELECT rank, term, n FROM ranked WHERE rank <= 100"""
+
+# Per-language count tables added up.
+MERGED_COUNTS_SQL = f"""WITH {_TOKENS_SQL},
+per_folder AS (
+  SELECT regexp_extract(doc_name, '^texts/([^/]+)/', 1) AS folder, term, count(*) AS n
+  FROM terms GROUP BY 1, 2)
+SELECT term, sum(n) AS n, count(*) AS n_tables FROM per_folder GROUP BY term"""
+
+# Tokens of every line without stop words, order and repeats kept.
+STOPWORD_FREE_SQL = f"""WITH {_TOKENS_SQL},
+numbered AS (
+  SELECT line_id, unnest(tokens) AS term, unnest(range(1, len(tokens) + 1)) AS pos FROM tokens
+), kept AS (
+  SELECT line_id, list(term ORDER BY pos) AS kept FROM numbered
+  WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY line_id
+)
+SELECT t.line_id, coalesce(k.kept, []) AS tokens FROM tokens t LEFT JOIN kept k USING (line_id)"""
+
+
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
 
