@@ -16,6 +16,126 @@ USER_TYPE = ("struct<id_str:string,favourites_count:bigint,followers_count:bigin
              "friends_count:bigint,verified:boolean,follow_request_sent:boolean>")
 
 
+# Standard SQL statements of the post queries over ``post_lines``; they serve
+# as test oracles of the Spark plans.
+_RECORDS_SQL = r"""
+visible AS (
+  SELECT * FROM post_lines
+  WHERE NOT (regexp_extract(file_path, '[^/]*$') LIKE '.%' OR regexp_extract(file_path, '[^/]*$') LIKE '\_%' ESCAPE '\')
+), records AS (
+  SELECT line_id, file_path, line_no, line,
+         CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+  FROM visible
+ ), objects AS (
+  SELECT line_id, file_path, line_no, CASE WHEN is_object THEN line END AS obj FROM records
+), english AS (
+  SELECT line_id, file_path, line_no,
+         json_extract_string(obj, '$.id_str') AS status_id,
+         json_extract_string(obj, '$.created_at') AS created_at,
+         json_extract_string(obj, '$.text') AS text,
+         TRY_CAST(json_extract_string(obj, '$.retweet_count') AS BIGINT) AS retweet_count
+  FROM objects
+  WHERE obj IS NOT NULL AND NOT list_contains(json_keys(obj), 'delete')
+    AND list_contains(json_keys(obj), 'lang') AND json_extract_string(obj, '$.lang') = 'en'
+)"""
+
+_COUNTS_SQL = r"""
+counted AS (
+  SELECT *,
+    CAST(len(regexp_extract_all(lower(coalesce(text, '')), 'microsoft|msft')) AS INT) AS tf_ms,
+    CAST(len(regexp_extract_all(lower(coalesce(text, '')), 'ibm')) AS INT) AS tf_ibm,
+    CAST(len(regexp_extract_all(lower(coalesce(text, '')), 'starbucks|sbux')) AS INT) AS tf_sbx,
+    CAST(len(regexp_extract_all(lower(coalesce(text, '')), 'nvidia|nvda')) AS INT) AS tf_nv,
+    CAST(len(regexp_extract_all(lower(coalesce(text, '')), 'yahoo|yhoo')) AS INT) AS tf_yh,
+    CAST(len(regexp_extract_all(coalesce(text, ''), '@[\p{L}\p{N}_]+')) AS INT) AS n_mentions,
+    CAST(len(regexp_extract_all(coalesce(text, ''), '#[\p{L}\p{N}_]+')) AS INT) AS n_hashtags,
+    CAST(len(regexp_extract_all(coalesce(text, ''), '[!-/:-@\[-`{-~]')) AS INT) AS n_puncts,
+    CAST(len(regexp_extract_all(coalesce(text, ''), '!')) AS INT) AS n_exclamations,
+    CAST(len(regexp_extract_all(coalesce(text, ''), '\?')) AS INT) AS n_questions,
+    CAST(len(regexp_extract_all(replace(coalesce(text, ''), 'RT', ''), '[\p{L}\p{N}_]')) AS INT) AS n_alnum,
+    CAST(len(regexp_extract_all(replace(coalesce(text, ''), 'RT', ''), '\$?\p{Nd}+\.?\p{Nd}{1,2}')) AS INT)
+      AS n_money
+  FROM dated
+)"""
+
+_DATED_SQL = r"""
+dated AS (
+  SELECT *,
+    try_strptime(regexp_replace(created_at, '^[A-Za-z]+ +', ''), '%b %d %H:%M:%S %z %Y') AS datetime,
+    CAST(try_strptime(regexp_replace(regexp_replace(created_at, '^[A-Za-z]+ +', ''), ' [+-][0-9]{4} ', ' '),
+                      '%b %d %H:%M:%S %Y') AS DATE) AS day
+  FROM english
+)"""
+
+_CLEAN_SQL = r"""
+cleaned AS (
+  SELECT *, trim(regexp_replace(
+           regexp_replace(lower(text), '@[a-z0-9]+|[^0-9a-z \t]|[\p{L}\p{N}_]+://[^\s\p{Z}]+', ' ', 'g'),
+           '[ \t]+', ' ', 'g')) AS clean_text
+  FROM dated
+)"""
+
+# English posts: line and post id.
+ENGLISH_POSTS_SQL = f"WITH {_RECORDS_SQL} SELECT line_id, status_id FROM english"
+
+# Archive files read by the post jobs, with their line counts.
+ARCHIVE_FILES_SQL = r"""SELECT file_path, count(*) AS n_lines FROM post_lines
+WHERE regexp_extract(file_path, '[^/]*$') LIKE '%.json.bz2'
+  AND NOT (regexp_extract(file_path, '[^/]*$') LIKE '.%' OR regexp_extract(file_path, '[^/]*$') LIKE '\_%' ESCAPE '\')
+GROUP BY file_path"""
+
+# Instant and own-offset day of every English post.
+POST_DATES_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}
+SELECT line_id, timezone('UTC', datetime) AS datetime, CASE WHEN datetime IS NOT NULL THEN day END AS date FROM dated"""
+
+# Per English post, case-blind hits of the five tracked companies.
+ENTITY_COUNTS_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_COUNTS_SQL}
+SELECT line_id, tf_ms, tf_ibm, tf_sbx, tf_nv, tf_yh FROM counted"""
+
+# Per English post, mention and hashtag markers.
+MARKER_COUNTS_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_COUNTS_SQL}
+SELECT line_id, n_mentions, n_hashtags FROM counted"""
+
+# Per English post, ASCII punctuation, exclamation and question marks.
+PUNCTUATION_COUNTS_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_COUNTS_SQL}
+SELECT line_id, n_puncts, n_exclamations, n_questions FROM counted"""
+
+# Per English post, word characters and money amounts after removing 'RT'.
+ALNUM_MONEY_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_COUNTS_SQL}
+SELECT line_id, n_alnum, n_money FROM counted"""
+
+# Per day: distinct English posts and the sums of the twelve counts.
+DAILY_FEATURES_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_COUNTS_SQL}
+SELECT day AS date, count(DISTINCT status_id) AS n_tweets,
+       sum(tf_ms)::BIGINT AS tf_ms, sum(tf_ibm)::BIGINT AS tf_ibm, sum(tf_sbx)::BIGINT AS tf_sbx,
+       sum(tf_nv)::BIGINT AS tf_nv, sum(tf_yh)::BIGINT AS tf_yh, sum(n_mentions)::BIGINT AS n_mentions,
+       sum(n_hashtags)::BIGINT AS n_hashtags, sum(n_puncts)::BIGINT AS n_puncts,
+       sum(n_exclamations)::BIGINT AS n_exclamations, sum(n_questions)::BIGINT AS n_questions,
+       sum(n_alnum)::BIGINT AS n_alnum, sum(n_money)::BIGINT AS n_money
+FROM counted WHERE datetime IS NOT NULL AND day IS NOT NULL GROUP BY day"""
+
+# Cleaned text of every English post.
+CLEAN_TEXT_SQL = f"WITH {_RECORDS_SQL}, {_DATED_SQL}, {_CLEAN_SQL} SELECT line_id, clean_text FROM cleaned"
+
+# Whether each English post's cleaned text mentions 'ibm'.
+MENTIONS_IBM_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_CLEAN_SQL}
+SELECT line_id, CAST(coalesce(contains(clean_text, 'ibm'), false) AS INT) AS mention FROM cleaned"""
+
+# Per day and tracked company term, posts whose cleaned text mentions it.
+DAILY_MENTIONS_SQL = f"""WITH {_RECORDS_SQL}, {_DATED_SQL}, {_CLEAN_SQL},
+terms AS (SELECT unnest(['ibm', 'microsoft', 'starbucks', 'nvidia', 'yahoo']) AS term)
+SELECT c.day AS date, t.term, count(*) FILTER (WHERE contains(c.clean_text, t.term)) AS mentions
+FROM cleaned c CROSS JOIN terms t WHERE c.datetime IS NOT NULL AND c.day IS NOT NULL
+GROUP BY c.day, t.term"""
+
+# English posts left after dropping retweeted posts whose text appeared earlier.
+DEDUPED_POSTS_SQL = f"""WITH {_RECORDS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY text ORDER BY file_path, line_no, line_id) AS copy_no FROM english)
+SELECT line_id, status_id, text FROM ranked
+WHERE coalesce(retweet_count, 0) <= 0 OR text IS NULL OR copy_no = 1"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 
