@@ -136,6 +136,66 @@ SELECT line_id, status_id, text FROM ranked
 WHERE coalesce(retweet_count, 0) <= 0 OR text IS NULL OR copy_no = 1"""
 
 
+# Tokens of every English post joined to the lexicon: mean polarity and label.
+_LABELLED_SQL = r"""
+post_tokens AS (
+  SELECT line_id, unnest(regexp_extract_all(lower(text),
+           '[^\s\x{0b}\p{Z}\x{85}\x{1c}-\x{1f}\x{21}-\x{5F}\x{7B}-\x{7D}]+')) AS term
+  FROM english
+), scores AS (
+  SELECT t.line_id, avg(l.polarity) AS polarity FROM post_tokens t JOIN lexicon l USING (term)
+  GROUP BY t.line_id
+), labelled AS (
+  SELECT e.*, round(coalesce(s.polarity, 0), 6) AS polarity,
+         CASE WHEN round(coalesce(s.polarity, 0), 6) > 0 THEN 'Positive'
+              WHEN round(coalesce(s.polarity, 0), 6) < 0 THEN 'Negative' ELSE 'Neutral' END AS label
+  FROM english e LEFT JOIN scores s USING (line_id)
+)"""
+
+# Lexicon polarity and label of every English post.
+POST_LABELS_SQL = f"WITH {_RECORDS_SQL}, {_LABELLED_SQL} SELECT line_id, polarity, label FROM labelled"
+
+_KEPT_SQL = r"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY text ORDER BY file_path, line_no, line_id) AS copy_no FROM english
+), kept AS (
+  SELECT * FROM ranked WHERE coalesce(retweet_count, 0) <= 0 OR text IS NULL OR copy_no = 1
+)"""
+
+
+def _shares_sql(group: str) -> str:
+    sel = f"{group}, " if group else ""
+    grp = f" GROUP BY {group}" if group else ""
+    return rf"""SELECT {sel}count(*) AS n_posts,
+       round(100.0 * count(*) FILTER (WHERE label = 'Positive') / nullif(count(*), 0), 4) AS pct_positive,
+       round(100.0 * count(*) FILTER (WHERE label = 'Negative') / nullif(count(*), 0), 4) AS pct_negative,
+       round(100.0 * count(*) FILTER (WHERE label = 'Neutral') / nullif(count(*), 0), 4) AS pct_neutral
+FROM shares_input{grp}"""
+
+
+# Shares of each sentiment label over the English posts left after repost removal.
+SENTIMENT_SHARES_SQL = (f"WITH {_RECORDS_SQL.replace('english AS', 'all_english AS')}, "
+                        f"{_KEPT_SQL.replace('FROM english', 'FROM all_english')}, "
+                        f"english AS (SELECT * EXCLUDE (copy_no) FROM kept), {_LABELLED_SQL}, "
+                        f"shares_input AS (SELECT * FROM labelled) " + _shares_sql(""))
+
+# The same shares per day of the posts' own creation time.
+DAILY_SENTIMENT_SQL = (f"WITH {_RECORDS_SQL.replace('english AS', 'all_english AS')}, "
+                       f"{_KEPT_SQL.replace('FROM english', 'FROM all_english')}, "
+                       f"english AS (SELECT * EXCLUDE (copy_no) FROM kept), {_LABELLED_SQL}, "
+                       f"{_DATED_SQL.replace('FROM english', 'FROM labelled')}, "
+                       f"shares_input AS (SELECT day AS date, label FROM dated "
+                       f"WHERE datetime IS NOT NULL AND day IS NOT NULL) " + _shares_sql("date"))
+
+# Lower-cased white-space tokens without handles, hashtags and links unless they name a company.
+KEPT_ENTITIES_SQL = rf"""WITH {_RECORDS_SQL}
+SELECT line_id, list_filter(
+    list_filter(regexp_split_to_array(lower(text), '[\s\x{{0b}}\p{{Z}}\x{{85}}\x{{1c}}-\x{{1f}}]+'), lambda t: t <> ''),
+    lambda t: NOT (starts_with(t, '@') OR starts_with(t, '#') OR contains(t, '://'))
+         OR regexp_matches(t, 'microsoft|msft|ibm|starbucks|sbux|nvidia|nvda|yahoo|yhoo')) AS tokens
+FROM english"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 

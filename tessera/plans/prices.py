@@ -82,6 +82,18 @@ SELECT r.symbol, count(*) FILTER (WHERE r.ret IS NOT NULL AND i.x IS NOT NULL) A
 FROM returns r LEFT JOIN idx i USING (date) WHERE r.symbol <> 'MKTX' GROUP BY r.symbol"""
 
 
+# Daily post features joined to the five tracked closes, complete days only.
+def _model_frame_sql() -> str:
+    from tessera.plans.posts import DAILY_FEATURES_SQL
+    return f"""daily AS ({DAILY_FEATURES_SQL}),
+wide AS ({WIDE_CLOSES_SQL}),
+frame AS (
+  SELECT d.*, w.close_ibm, w.close_msft, w.close_nvda, w.close_sbux, w.close_yhoo
+  FROM daily d JOIN wide w USING (date)
+  WHERE COLUMNS(*) IS NOT NULL
+)"""
+
+
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_closes")
 
@@ -202,3 +214,25 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_C
     return result
 
 
+
+
+# Daily post features joined to the five tracked closes, complete days only.
+MODEL_FRAME_SQL = f"WITH {_model_frame_sql()} SELECT * FROM frame"
+
+# Each model-frame day marked train (before 2024-09-01) or test.
+TIME_SPLIT_SQL = f"""WITH {_model_frame_sql()}
+SELECT date, CASE WHEN date < DATE '2024-09-01' THEN 'train' ELSE 'test' END AS split FROM frame"""
+
+# Per tracked company: least squares of its close on its daily hit count.
+CLOSE_ON_MENTIONS_SQL = f"""WITH {_model_frame_sql()},
+pairs AS (
+  SELECT 'IBM' AS symbol, CAST(tf_ibm AS DOUBLE) AS x, close_ibm AS y FROM frame UNION ALL
+  SELECT 'MSFT', CAST(tf_ms AS DOUBLE), close_msft FROM frame UNION ALL
+  SELECT 'NVDA', CAST(tf_nv AS DOUBLE), close_nvda FROM frame UNION ALL
+  SELECT 'SBUX', CAST(tf_sbx AS DOUBLE), close_sbux FROM frame UNION ALL
+  SELECT 'YHOO', CAST(tf_yh AS DOUBLE), close_yhoo FROM frame)
+SELECT symbol, count(*) AS n,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
+FROM pairs GROUP BY symbol"""
