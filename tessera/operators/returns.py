@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import MAX_BROADCAST_ROWS
 from tessera.sources.prices import distinct_closes
 
 PERIODS_PER_YEAR = 252
@@ -30,7 +31,7 @@ def log_returns(closes: DataFrame, value: str = "adj_close") -> DataFrame:
     cal = trading_calendar(closes)
     n_days = cal.agg(F.count(F.lit(1))).first()[0]
     # one row per trading day: bounded by the calendar, not by the data volume
-    bcal = F.broadcast(cal)
+    bcal = F.broadcast(cal) if n_days <= MAX_BROADCAST_ROWS else cal
     prices = distinct_closes(closes).select("symbol", F.col("trade_date").alias("date"), value)
     starts = prices.join(bcal, "date").groupBy("symbol").agg(F.min("day_idx").alias("_first"))
     grid = (starts.select("symbol", F.explode(F.sequence(F.col("_first"), F.lit(n_days - 1)))

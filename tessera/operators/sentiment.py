@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize_words
+from tessera.operators.joins import broadcast_if_small
 
 LABELS = ["Positive", "Negative", "Neutral"]
 
@@ -16,11 +17,11 @@ def label_sentiment(posts: DataFrame, lexicon: DataFrame, key: str = "line_id",
                     text: str = "text", digits: int = 6) -> DataFrame:
     """Add ``polarity`` (mean lexicon score of matching tokens, 0 if none) and ``label``.
 
-    Tokens are exploded and joined to the lexicon, a reference table of fixed
-    size that is broadcast; only matching tokens reach the per-post
-    aggregation, which is then joined back.
+    Tokens are exploded and joined to the lexicon, a reference table that is
+    broadcast when its row count is within bounds; only matching tokens reach
+    the per-post aggregation, which is then joined back.
     """
-    lex = F.broadcast(lexicon.select(F.col("term").alias("_tok"), F.col("polarity").alias("_pol")))
+    lex = broadcast_if_small(lexicon.select(F.col("term").alias("_tok"), F.col("polarity").alias("_pol")))
     tokens = posts.select(key, F.explode(tokenize_words(F.col(text))).alias("_tok"))
     scored = (tokens.join(lex, "_tok")
               .groupBy(key).agg(F.avg("_pol").alias("_avg")))
