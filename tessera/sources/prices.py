@@ -8,13 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The tickers whose closes the post jobs model, in column order.
 TRACKED_SYMBOLS = ["IBM", "MSFT", "NVDA", "SBUX", "YHOO"]
 
 
+def read_prices_csv(spark: SparkSession, path: str, symbols: Sequence[str] = TRACKED_SYMBOLS,
+                    value: str = "close") -> DataFrame:
+    """Long ``(trade_date, symbol, value)`` rows from a headed CSV of daily prices.
+
+    The file has a date column followed by one price column per symbol, in
+    the order of ``symbols``; columns are bound by position with a declared
+    schema (the header's names are ignored), then unpivoted.  Empty cells
+    give no row.
+    """
+    schema = ", ".join(["trade_date date"] + [f"_{i} double" for i in range(len(symbols))])
+    wide = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+            .csv(path))
+    long = wide.unpivot(["trade_date"], [f"_{i}" for i in range(len(symbols))], "_pos", value)
+    names = F.create_map(*[x for i, s in enumerate(symbols) for x in (F.lit(f"_{i}"), F.lit(s))])
+    return (long.where(F.col(value).isNotNull())
+            .select("trade_date", names[F.col("_pos")].alias("symbol"), value))
+
+
 def distinct_closes(closes: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date)."""
     return closes.dropDuplicates(["symbol", "trade_date"])
