@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "tessera.output.dir"
+OUTPUT_CONF = "spark.tessera.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -59,7 +59,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's deliverables.
 
-    ``tessera.output.dir`` names it when set; otherwise it sits beside the
+    ``spark.tessera.output.dir`` names it when set; otherwise it sits beside the
     session's checkpoints (Spark adds a per-application folder under
     ``spark.checkpoint.dir``, so its parent is the shared root).
     """
