@@ -80,12 +80,30 @@ def sigma_stats(firsts: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Row-local work of the scrub: strip one CR, flag malformed lines, parse fields.
 
-    The line is split once and each field parsed once; ``price`` and
-    ``units`` are NULL on malformed lines.
+    ``price`` and ``units`` are NULL on malformed lines.
+    """
+    return parse_line_fields(clean_lines(lines))
+
+
+def judge_lines(prepared: DataFrame, firsts: DataFrame, stats: DataFrame, k: float = 3.0,
+                by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Give prepared lines their ``noise_reason`` from first positions and group statistics.
+
+    ``firsts`` has (by..., line, _first) for well-formed lines and ``stats``
+    (by..., _mean, _sd).  Adds ``duplicate``, ``z``, ``outlier`` and
+    ``noise_reason``.
+    """
+    joined = prepared.join(firsts.select(*by, "line", "_first"), [*by, "line"], "left")
+    return _judge(joined, stats, k, by)
+
+
+def parse_line_fields(df: DataFrame) -> DataFrame:
+    """Add ``ts``, ``malformed``, ``price`` and ``units`` from an already stripped ``line``.
+
+    Every one of them depends on the line's text alone.
     """
-    stripped = lines.withColumn("line", strip_cr(F.col("line")))
     parts = F.split(F.col("line"), ",", -1)
-    parsed = stripped.select(
+    parsed = df.select(
         "*", parse_tick_ts(F.try_element_at(parts, F.lit(1))).alias("ts"),
         parse_decimal(F.try_element_at(parts, F.lit(2))).alias("_price"),
         parse_decimal(F.try_element_at(parts, F.lit(3))).alias("_units"))
@@ -97,32 +115,27 @@ def prepare_lines(lines: DataFrame) -> DataFrame:
             .drop("_price", "_units"))
 
 
-def judge_lines(prepared: DataFrame, firsts: DataFrame, stats: DataFrame, k: float = 3.0,
-                by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Give prepared lines their ``noise_reason`` from first positions and group statistics.
+def line_verdicts(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """One row per distinct non-NULL (by..., line): first position and parsed fields.
 
-    ``firsts`` has (by..., line, _first) for well-formed lines and ``stats``
-    (by..., _mean, _sd).  Adds ``duplicate``, ``z``, ``outlier`` and
-    ``noise_reason``.
+    The position minimum is combined map-side, so a line repeated across a
+    third of the input collapses before the shuffle; the patterns are then
+    matched once per distinct line rather than once per row.
     """
     pos = F.struct("file_path", "line_no", "tick_id")
-    joined = (prepared
-              .join(firsts.select(*by, "line", "_first"), [*by, "line"], "left")
-              .withColumn("duplicate", ~F.col("malformed") & (pos != F.col("_first")))
-              .join(stats.select(*by, "_mean", "_sd"), list(by), "left"))
-    dev = F.abs(F.col("price") - F.col("_mean"))
-    z = F.when(F.col("_sd") > 0, (F.col("price") - F.col("_mean")) / F.col("_sd"))
-    outlier = (F.col("_sd") > 0) & (dev > F.lit(k) * F.col("_sd"))
-    zero = (F.col("price") > 0) & (F.col("units") == 0)
-    reason = (F.when(F.col("malformed"), "malformed")
-              .when(F.col("duplicate"), "duplicate")
-              .when(outlier, "price_outlier")
-              .when(zero, "zero_volume"))
-    judged = ~F.col("malformed") & ~F.col("duplicate")
-    return (joined.withColumn("z", F.when(judged, z))
-            .withColumn("outlier", F.when(judged, F.coalesce(outlier, F.lit(False))))
-            .withColumn("noise_reason", reason)
-            .drop("_first", "_mean", "_sd"))
+    firsts = stripped.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(F.min(pos).alias("_first"))
+    return parse_line_fields(firsts)
+
+
+def line_stats(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Mean and population sd of price per group over its distinct well-formed lines.
+
+    Only the distinct lines are needed (a line's copies share its price), so
+    this is two hash aggregations: distinct lines, then the group moments.
+    """
+    distinct = stripped.where(F.col("line").isNotNull()).select(*by, "line").distinct()
+    fields = parse_line_fields(distinct).where(~F.col("malformed"))
+    return fields.groupBy(*by).agg(F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
 
 
 def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -134,16 +147,40 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
     occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
     ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
 
-    Plan: one map-side-combined aggregation of well-formed lines by
-    (group, line) gives first positions and, aggregated again, the group
-    statistics; the lines are joined back to both.  The statistics table has
-    one row per group and is broadcast by adaptive execution when small.
-    The statistics need only one row per distinct line, which is why a line
-    repeated across a third of the input costs no more than any other.
+    Plan: everything a row's verdict needs except its position is a function
+    of its text, so it is computed once per distinct (group, line) in a
+    map-side-combined aggregation that also finds the first position; the
+    rows are joined back to it on (group, line), where adaptive execution
+    splits a hot line or group.  The group statistics come from a second
+    aggregation over the distinct lines (one row per group) and are joined by
+    broadcast when small.
     """
-    prepared = prepare_lines(lines)
-    firsts = first_occurrences(prepared.where(~F.col("malformed")), by)
-    return judge_lines(prepared, firsts, sigma_stats(firsts, by), k, by)
+    stripped = clean_lines(lines)
+    verdicts = line_verdicts(stripped, by)
+    stats = line_stats(stripped, by)
+    joined = (stripped.join(verdicts, [*by, "line"], "left")
+              .withColumn("malformed", F.coalesce(F.col("malformed"), F.lit(True))))
+    return _judge(joined, stats, k, by)
+
+
+def _judge(joined: DataFrame, stats: DataFrame, k: float, by: Sequence[str]) -> DataFrame:
+    """Noise reasons of rows that carry malformed, price, units and _first."""
+    pos = F.struct("file_path", "line_no", "tick_id")
+    judged = (joined.withColumn("duplicate", ~F.col("malformed") & (pos != F.col("_first")))
+              .join(stats.select(*by, "_mean", "_sd"), list(by), "left"))
+    dev = F.abs(F.col("price") - F.col("_mean"))
+    z = F.when(F.col("_sd") > 0, (F.col("price") - F.col("_mean")) / F.col("_sd"))
+    outlier = (F.col("_sd") > 0) & (dev > F.lit(k) * F.col("_sd"))
+    zero = (F.col("price") > 0) & (F.col("units") == 0)
+    reason = (F.when(F.col("malformed"), "malformed")
+              .when(F.col("duplicate"), "duplicate")
+              .when(outlier, "price_outlier")
+              .when(zero, "zero_volume"))
+    clean = ~F.col("malformed") & ~F.col("duplicate")
+    return (judged.withColumn("z", F.when(clean, z))
+            .withColumn("outlier", F.when(clean, F.coalesce(outlier, F.lit(False))))
+            .withColumn("noise_reason", reason)
+            .drop("_first", "_mean", "_sd"))
 
 
 def flag_sigma_outliers(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
