@@ -196,6 +196,27 @@ SELECT line_id, list_filter(
 FROM english"""
 
 
+# Hashtag texts of every English post; NULL when missing or when an item has no text.
+HASHTAGS_SQL = r"""WITH
+visible AS (
+  SELECT * FROM post_lines
+  WHERE NOT (regexp_extract(file_path, '[^/]*$') LIKE '.%' OR regexp_extract(file_path, '[^/]*$') LIKE '\_%' ESCAPE '\')
+), records AS (
+  SELECT line_id, CASE WHEN coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT' THEN line END AS obj
+  FROM visible
+), english AS (
+  SELECT line_id, json_extract(obj, '$.entities.hashtags') AS tags FROM records
+  WHERE obj IS NOT NULL AND NOT list_contains(json_keys(obj), 'delete')
+    AND list_contains(json_keys(obj), 'lang') AND json_extract_string(obj, '$.lang') = 'en'
+), texts AS (
+  SELECT line_id,
+         CASE WHEN json_type(tags) = 'ARRAY' THEN
+           list_transform(from_json(tags, '["JSON"]'), lambda x: json_extract_string(x, '$.text')) END AS t
+  FROM english
+)
+SELECT line_id, CASE WHEN list_count(t) = len(t) THEN t END AS hashtags FROM texts"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 
