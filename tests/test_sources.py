@@ -6,6 +6,7 @@ import json
 import os
 
 from tessera.sources import archive as ar
+from tessera.sources import text_files as tfiles
 from tessera.sources.index_files import read_row_index, write_row_index
 from tessera.sources.prices import read_prices_csv
 
@@ -46,3 +47,31 @@ def test_archive_records(spark):
     assert got[6].lang is None and got[6].corrupt_record is None
     files = {r.file_path: r.n_lines for r in ar.list_archive_files(lines).collect()}
     assert files == {"a/2024/01/01/00/c1.json.bz2": 4}
+
+
+def test_text_lines_keep_file_positions(spark, scratch_dir):
+    import bz2
+
+    root = os.path.join(scratch_dir, "archive", "2024", "01", "01", "00")
+    os.makedirs(root)
+    first = [f"line {i} of a" for i in range(1, 40)]
+    with open(os.path.join(root, "a.txt"), "w") as f:
+        f.write("\n".join(first) + "\n")
+    with bz2.open(os.path.join(root, "b.json.bz2"), "wt") as f:
+        f.write("\n".join(f'{{"n": {i}}}' for i in range(1, 6)) + "\n")
+    with open(os.path.join(root, ".hidden.json.bz2"), "wb") as f:
+        f.write(bz2.compress(b'{"n": 0}\n'))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        got = tfiles.read_text_lines(spark, os.path.join(scratch_dir, "archive")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_path), []).append((r.line_no, r.line))
+    assert sorted(by_file) == ["a.txt", "b.json.bz2"]
+    assert sorted(by_file["a.txt"]) == list(enumerate(first, start=1))
+    assert sorted(by_file["b.json.bz2"]) == [(i, f'{{"n": {i}}}') for i in range(1, 6)]
+    archive = tfiles.read_json_archive(spark, os.path.join(scratch_dir, "archive")).collect()
+    assert sorted((r.line_id, r.line_no) for r in archive) == [(i, i) for i in range(1, 6)]
