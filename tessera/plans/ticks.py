@@ -263,13 +263,13 @@ def tick_normality(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Per symbol, Jarque-Bera normality report of the scrubbed prices.
 
     Runs the scrub, reads back the noise index it wrote and drops those lines
-    by tick_id before taking the moments in one aggregation.
+    by tick_id from the stored, already parsed lines before taking the
+    moments in one aggregation.
     """
     out = out_dir or work_dir(spark, "tick_scrub")
-    lines = _lines(spark, data_dir)
-    run_tick_scrub(spark, lines, out)
+    stored = run_tick_scrub(spark, _lines(spark, data_dir), out)
     noise = read_row_index(spark, f"{out}/noise_index", "tick_id")
-    signal = tk.parse_ticks(tk.clean_lines(tk.exclude_rows(lines, noise, "tick_id")))
+    signal = tk.exclude_rows(stored.select("tick_id", "symbol", "price"), noise, "tick_id")
     return st.normality_report(signal, "price", ["symbol"])
 
 
