@@ -16,7 +16,7 @@ def sample(spark, shift=0.0, scale=1.0):
     return spark.createDataFrame(rows, "symbol string, price double"), rows
 
 
-def reference(values):
+def numpy_moments(values):
     x = np.asarray(values, dtype=float)
     n = len(x)
     mean = x.mean()
@@ -32,7 +32,7 @@ def test_normality_report_matches_numpy(spark):
     df, rows = sample(spark)
     got = {r.symbol: r for r in st.normality_report(df).collect()}
     for sym in ("A", "B"):
-        n, mean, sd, skew, kurt, jb = reference([p for s, p in rows if s == sym])
+        n, mean, sd, skew, kurt, jb = numpy_moments([p for s, p in rows if s == sym])
         r = got[sym]
         assert r.n == n
         assert r.mean == pytest.approx(round(mean, 4), abs=1e-4)
