@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ticks import field, format_price, format_tick_ts, format_units
+from tessera.operators.joins import MAX_BROADCAST_ROWS
 
 # Parameters of the synthetic feed: arrival rate per millisecond of the
 # exponential gaps, mean and sd of log price, and the range of units [low, high).
@@ -29,8 +30,9 @@ SCALE_LOW, SCALE_HIGH = 1e4, 1e5
 ZERO_UNITS_P = 0.5        # chosen units become 0, else U(0, MAX_NOISY_UNITS)
 MAX_NOISY_UNITS = 300.0
 
-# Rows per block of the two-level running sum of arrival gaps.
-BLOCK_ROWS = 1 << 20
+# Rows per block of the two-level running sum of arrival gaps: small enough that
+# a feed of a few million ticks already spreads over many tasks.
+BLOCK_ROWS = 1 << 16
 
 
 def uniform(seed: int, row: Column, stream: int) -> Column:
@@ -69,7 +71,10 @@ def generate_ticks(spark: SparkSession, n: int, start: str, seed: int = 0,
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
     price = F.exp(F.lit(LOG_PRICE_MEAN) + LOG_PRICE_SD * standard_normal(seed, F.col("tick_id"), 2))
     units = F.floor(F.lit(UNITS_LOW) + uniform(seed, F.col("tick_id"), 4) * (UNITS_HIGH - UNITS_LOW))
-    return (rows.join(F.broadcast(blocks.select("_block", "_offset")), "_block")
+    offsets = blocks.select("_block", "_offset")
+    if math.ceil(n / BLOCK_ROWS) <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    return (rows.join(offsets, "_block")
             .select("tick_id",
                     F.timestamp_micros(start_us + elapsed).cast("timestamp_ntz").alias("ts"),
                     F.round(price, 2).alias("price"), units.cast("double").alias("units")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.patterns import TICK_LINE
+from tessera.operators.joins import broadcast_if_small
+from tessera.session import cut_lineage
 from tessera.functions.ticks import field, is_well_formed, parse_decimal, parse_tick_ts, strip_cr
 
 NOISE_REASONS = ["malformed", "duplicate", "price_outlier", "zero_volume"]
@@ -166,8 +168,11 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
 def _judge(joined: DataFrame, stats: DataFrame, k: float, by: Sequence[str]) -> DataFrame:
     """Noise reasons of rows that carry malformed, price, units and _first."""
     pos = F.struct("file_path", "line_no", "tick_id")
+    # one row per group, written once and broadcast when its count allows: a
+    # shuffle join on the group key would send a hot group's rows to one task
+    stats = broadcast_if_small(cut_lineage(stats.select(*by, "_mean", "_sd"), "group_stats"))
     judged = (joined.withColumn("duplicate", ~F.col("malformed") & (pos != F.col("_first")))
-              .join(stats.select(*by, "_mean", "_sd"), list(by), "left"))
+              .join(stats, list(by), "left"))
     dev = F.abs(F.col("price") - F.col("_mean"))
     z = F.when(F.col("_sd") > 0, (F.col("price") - F.col("_mean")) / F.col("_sd"))
     outlier = (F.col("_sd") > 0) & (dev > F.lit(k) * F.col("_sd"))
