@@ -23,6 +23,19 @@ MAX_DAYS_PER_BATCH = 100_000
 
 
 def absorb_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Quarantine a batch's corrupt lines, store its post features and rebuild the days it touched.
+
+    The batch feeds three writes, so it is persisted for the duration of the
+    call instead of being read from its files three times.
+    """
+    batch.persist()
+    try:
+        _absorb(batch, batch_id, state_dir)
+    finally:
+        batch.unpersist()
+
+
+def _absorb(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
     lines = visible_lines(batch)
     corrupt = parse_posts(lines).where(F.col("corrupt_record").isNotNull())

@@ -26,7 +26,11 @@ FIRSTS_SCHEMA = ("symbol string, line string, "
 
 
 def absorb_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Store a batch's prepared lines and the first positions of its distinct lines."""
+    """Store a batch's prepared lines and the first positions of its distinct lines.
+
+    The first positions are read from the stored lines, so the batch itself
+    is scanned once.
+    """
     prepared = tk.prepare_lines(batch).select(*[c.split()[0] for c in PREPARED_SCHEMA.split(", ")])
     write_batch(prepared, f"{state_dir}/lines", batch_id)
     stored = batch.sparkSession.read.parquet(f"{state_dir}/lines/batch_id={batch_id}")
