@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rolling import BYTE_VALUES, SpanHasher, byte_table, word_spans
+from tessera.llm.rolling import BYTE_VALUES, byte_table, word_hashes, word_spans
 from tessera.llm.tables import add_columns, text_bytes
 
 WORD_BYTES = byte_table("[0-9A-Za-z]")
@@ -29,8 +29,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts as hashes, end to end, and where each text's words begin."""
     data, offsets = text_bytes(texts, gap=" ")
     begin, end = word_spans(data, WORD_BYTES)
-    hashes = SpanHasher(LOWERED[data]).spans(begin, end) if len(begin) else np.empty(0, np.uint64)
-    return hashes, np.searchsorted(begin, offsets)
+    return word_hashes(data, begin, end, LOWERED), np.searchsorted(begin, offsets)
 
 
 class Queries:

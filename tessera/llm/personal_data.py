@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rolling import BYTE_VALUES, SpanHasher, byte_table, word_spans
+from tessera.llm.rolling import BYTE_VALUES, byte_table, word_hashes, word_spans
 from tessera.llm.tables import add_columns, stage, text_bytes
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -75,8 +75,7 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 def _term_hashes(texts: pa.Array) -> np.ndarray:
     data, _ = text_bytes(texts, gap=" ")
-    begin, end = word_spans(data, TERM_BYTES)
-    return SpanHasher(LOWERED[data]).spans(begin, end).view(np.int64) if len(begin) else np.empty(0, np.int64)
+    return word_hashes(data, *word_spans(data, TERM_BYTES), LOWERED).view(np.int64)
 
 
 def _neighbours(text: str, start: int, end: int) -> list[str]:

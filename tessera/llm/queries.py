@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.byte_pairs import decode_documents, encode_documents
 from tessera.llm.decontamination import match_benchmark
+from tessera.llm.embedding_dedup import link_vectors
 from tessera.llm.language_id import identify_language, train
+from tessera.llm.passage_dedup import remove_repeated_passages
 from tessera.llm.personal_data import sanitise
+from tessera.llm.simhash import group_near_duplicates
+from tessera.llm.string_dedup import remove_repeated_strings
 from tessera.llm.url_filters import judge_urls
 from tessera.sources.tables import read_table
 
@@ -81,3 +85,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         digest_of_list(F.col("items")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_match")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    groups = group_near_duplicates(documents(spark, data_dir), shingle=4, distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words known from earlier documents."""
+    cut = remove_repeated_passages(documents(spark, data_dir), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    cut = remove_repeated_strings(documents(spark, data_dir), window=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ MASK = (1 << 64) - 1
 # Odd multipliers; any odd number is invertible modulo 2**64.
 BASES = (0x9E3779B97F4A7C15 | 3, 0xC2B2AE3D27D4EB4F)
 POSITION_BITS = 26
+WORDS_AT_ONCE = 1 << 18
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -86,6 +87,16 @@ def word_spans(data: np.ndarray, inside: np.ndarray = NOT_WHITE) -> tuple[np.nda
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """The hash of every word, a block of words at a time; ``values`` maps bytes to symbols."""
+    out = np.empty(len(begin), np.uint64)
+    for i in range(0, len(begin), WORDS_AT_ONCE):
+        first, last = begin[i:i + WORDS_AT_ONCE], end[i:i + WORDS_AT_ONCE]
+        hasher = SpanHasher(values[data[first[0]:last[-1]]])
+        out[i:i + WORDS_AT_ONCE] = hasher.spans(first - first[0], last - first[0])
+    return out
+
+
 def anchored_runs(grams: np.ndarray, owner: np.ndarray, gram: int, window: int):
     """Group the windows of every document by the gram that anchors them.
 
