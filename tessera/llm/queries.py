@@ -18,6 +18,7 @@ from tessera.llm.embedding_dedup import link_vectors
 from tessera.llm.language_id import identify_language, train
 from tessera.llm.passage_dedup import remove_repeated_passages
 from tessera.llm.personal_data import sanitise
+from tessera.llm.quality import score_quality, train_scorer
 from tessera.llm.simhash import group_near_duplicates
 from tessera.llm.string_dedup import remove_repeated_strings
 from tessera.llm.url_filters import judge_urls
@@ -108,3 +109,12 @@ def documents_without_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier."""
     cut = remove_repeated_strings(documents(spark, data_dir), window=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from weak rules and the reviewers' labels in ``labels``."""
+    labels = read_table(spark, data_dir, "labels")
+    annotation = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
+    docs = documents(spark, data_dir)
+    annotated = docs.join(labels.select("doc_id", annotation.alias("annotation")).dropDuplicates(["doc_id"]), "doc_id", "left")
+    return score_quality(docs, train_scorer(annotated)).select("doc_id", "quality", "kind", "kept")

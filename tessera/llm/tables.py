@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -64,7 +65,7 @@ def text_bytes(texts: pa.Array, gap: str = "") -> tuple[np.ndarray, np.ndarray]:
     """
     joined = texts.cast(pa.large_string()).fill_null("")
     if gap:
-        joined = pa.compute.binary_join_element_wise(
+        joined = pc.binary_join_element_wise(
             joined, pa.scalar("", pa.large_string()), pa.scalar(gap, pa.large_string()))
     joined = pa.concat_arrays([joined])
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
