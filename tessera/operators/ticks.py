@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.patterns import TICK_LINE
@@ -60,16 +60,33 @@ def first_occurrences(lines: DataFrame, by: Sequence[str] = ("symbol",)) -> Data
     return lines.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(*aggs)
 
 
+def first_copies(lines: DataFrame, repeated: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The position ``_first`` of the first copy of every (by..., line) in ``repeated``.
+
+    Only rows of repeated lines are looked at.  ``repeated`` is a stored table,
+    so adaptive execution can split the join where one line has very many
+    copies.  The result holds one row per repeated line and is broadcast when
+    small, so that joining it to all rows moves none of them.
+    """
+    pos = F.struct("file_path", "line_no", "tick_id")
+    copies = lines.select(*by, "line", "file_path", "line_no", "tick_id").join(repeated, [*by, "line"])
+    return broadcast_if_small(cut_lineage(copies.groupBy(*by, "line").agg(F.min(pos).alias("_first")), "first_copies"))
+
+
+def is_later_copy() -> Column:
+    """Whether a row joined to ``first_copies`` has an earlier identical line."""
+    return F.coalesce(F.struct("file_path", "line_no", "tick_id") != F.col("_first"), F.lit(False))
+
+
 def flag_duplicates(lines: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Add ``duplicate``: an identical line with a lower position exists in the group.
 
-    NULL lines get NULL.  The join back on (by..., line) lets adaptive
-    execution split a hot group of copies across tasks.
+    NULL lines get NULL.
     """
-    firsts = first_occurrences(lines.drop("price"), by)
-    pos = F.struct("file_path", "line_no", "tick_id")
-    return (lines.join(firsts, [*by, "line"], "left")
-            .withColumn("duplicate", F.when(F.col("line").isNotNull(), pos != F.col("_first")))
+    counts = lines.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = cut_lineage(counts.where("_n > 1").drop("_n"), "repeated_lines")
+    return (lines.join(first_copies(lines, repeated, by), [*by, "line"], "left")
+            .withColumn("duplicate", F.when(F.col("line").isNotNull(), is_later_copy()))
             .drop("_first"))
 
 
@@ -117,27 +134,15 @@ def parse_line_fields(df: DataFrame) -> DataFrame:
             .drop("_price", "_units"))
 
 
-def line_verdicts(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One row per distinct non-NULL (by..., line): first position and parsed fields.
+def distinct_lines(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """One stored row per distinct non-NULL (by..., line): its number of copies and its price.
 
-    The position minimum is combined map-side, so a line repeated across a
-    third of the input collapses before the shuffle; the patterns are then
-    matched once per distinct line rather than once per row.
+    Counting is combined map-side, so a line repeated across a third of the
+    input collapses before the shuffle; the line is parsed once per distinct
+    text.  ``price`` is NULL on malformed lines.
     """
-    pos = F.struct("file_path", "line_no", "tick_id")
-    firsts = stripped.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(F.min(pos).alias("_first"))
-    return parse_line_fields(firsts)
-
-
-def line_stats(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Mean and population sd of price per group over its distinct well-formed lines.
-
-    Only the distinct lines are needed (a line's copies share its price), so
-    this is two hash aggregations: distinct lines, then the group moments.
-    """
-    distinct = stripped.where(F.col("line").isNotNull()).select(*by, "line").distinct()
-    fields = parse_line_fields(distinct).where(~F.col("malformed"))
-    return fields.groupBy(*by).agg(F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
+    counts = stripped.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(F.count(F.lit(1)).alias("copies"))
+    return cut_lineage(parse_line_fields(counts).select(*by, "line", "copies", "price"), "distinct_lines")
 
 
 def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -149,29 +154,26 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
     occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
     ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
 
-    Plan: everything a row's verdict needs except its position is a function
-    of its text, so it is computed once per distinct (group, line) in a
-    map-side-combined aggregation that also finds the first position; the
-    rows are joined back to it on (group, line), where adaptive execution
-    splits a hot line or group.  The group statistics come from a second
-    aggregation over the distinct lines (one row per group) and are joined by
-    broadcast when small.
+    Plan: rows are parsed in the scan.  One hash aggregation finds the distinct
+    lines and how often each occurs; it is stored and gives both the group
+    statistics and the lines that repeat.  First positions are looked up for
+    repeated lines only and joined back, by broadcast when small, so the other
+    rows are not shuffled again.
     """
     stripped = clean_lines(lines)
-    verdicts = line_verdicts(stripped, by)
-    stats = line_stats(stripped, by)
-    joined = (stripped.join(verdicts, [*by, "line"], "left")
-              .withColumn("malformed", F.coalesce(F.col("malformed"), F.lit(True))))
-    return _judge(joined, stats, k, by)
+    distinct = distinct_lines(stripped, by)
+    stats = distinct.where(F.col("price").isNotNull()).groupBy(*by).agg(
+        F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
+    firsts = first_copies(stripped, distinct.where("copies > 1").select(*by, "line"), by)
+    return _judge(parse_line_fields(stripped).join(firsts, [*by, "line"], "left"), stats, k, by)
 
 
 def _judge(joined: DataFrame, stats: DataFrame, k: float, by: Sequence[str]) -> DataFrame:
     """Noise reasons of rows that carry malformed, price, units and _first."""
-    pos = F.struct("file_path", "line_no", "tick_id")
     # one row per group, written once and broadcast when its count allows: a
     # shuffle join on the group key would send a hot group's rows to one task
     stats = broadcast_if_small(cut_lineage(stats.select(*by, "_mean", "_sd"), "group_stats"))
-    judged = (joined.withColumn("duplicate", ~F.col("malformed") & (pos != F.col("_first")))
+    judged = (joined.withColumn("duplicate", ~F.col("malformed") & is_later_copy())
               .join(stats, list(by), "left"))
     dev = F.abs(F.col("price") - F.col("_mean"))
     z = F.when(F.col("_sd") > 0, (F.col("price") - F.col("_mean")) / F.col("_sd"))

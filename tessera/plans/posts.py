@@ -9,7 +9,7 @@ from tessera.functions.patterns import COMPANY_TERMS
 from tessera.operators import posts as ps
 from tessera.operators import sentiment as sn
 from tessera.sources import archive as ar
-from tessera.session import work_dir
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 USER_TYPE = ("struct<id_str:string,favourites_count:bigint,followers_count:bigint,"
@@ -231,7 +231,7 @@ def read_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     Lines that are not JSON objects are also written to a quarantine folder
     with their position, so that they can be inspected or replayed.
     """
-    out = out_dir or work_dir(spark, "post_quarantine")
+    out = out_dir or run_dir(spark, "post_quarantine")
     records = ar.read_post_archive(_lines(spark, data_dir))
     (records.where(F.col("corrupt_record").isNotNull())
      .select("line_id", "file_path", "corrupt_record").write.mode("overwrite").parquet(out))
@@ -285,7 +285,7 @@ def alnum_money_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat seventeen-column feature record of every English post, written as a table."""
-    out = out_dir or work_dir(spark, "post_features")
+    out = out_dir or run_dir(spark, "post_features")
     ps.post_features(english_posts(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

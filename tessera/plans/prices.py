@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import posts as ps
 from tessera.operators import regression as rg
 from tessera.operators import returns as rt
-from tessera.session import work_dir
+from tessera.session import run_dir
 from tessera.sources import prices as pr
 from tessera.sources.archive import parse_posts
 from tessera.sources.tables import read_table
@@ -158,7 +158,7 @@ def posts_price_regression(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes the corrupt archive lines, the per-post feature table and the
     daily model frame, then fits both models from the stored frame.
     """
-    out = out_dir or work_dir(spark, "posts_price_regression")
+    out = out_dir or run_dir(spark, "posts_price_regression")
     lines = read_table(spark, data_dir, "post_lines")
     parse_posts(lines).where(F.col("corrupt_record").isNotNull()).select(
         "line_id", "file_path", "line_no", "corrupt_record").write.mode("overwrite").parquet(

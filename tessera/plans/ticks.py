@@ -15,7 +15,7 @@ from tessera.operators import synthesis as sy
 from tessera.operators import ticks as tk
 from tessera.operators import windows as wn
 from tessera.operators.numbering import number_in_file_order
-from tessera.session import work_dir
+from tessera.session import run_dir
 from tessera.sources import lines as ln
 from tessera.sources.index_files import read_row_index, write_row_index
 from tessera.sources.tables import read_table
@@ -255,7 +255,7 @@ def run_tick_scrub(spark: SparkSession, lines: DataFrame, out_dir: str, k: float
 
 def tick_scrub(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every tick line with its parsed fields and noise reason (NULL = signal)."""
-    out = out_dir or work_dir(spark, "tick_scrub")
+    out = out_dir or run_dir(spark, "tick_scrub")
     return run_tick_scrub(spark, _lines(spark, data_dir), out)
 
 
@@ -266,7 +266,7 @@ def tick_normality(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     by tick_id from the stored, already parsed lines before taking the
     moments in one aggregation.
     """
-    out = out_dir or work_dir(spark, "tick_scrub")
+    out = out_dir or run_dir(spark, "tick_scrub")
     stored = run_tick_scrub(spark, _lines(spark, data_dir), out)
     noise = read_row_index(spark, f"{out}/noise_index", "tick_id")
     signal = tk.exclude_rows(stored.select("tick_id", "symbol", "price"), noise, "tick_id")
@@ -322,7 +322,7 @@ def _numbered_classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Row numbers of all signal lines, written as a text index and returned."""
-    out = out_dir or work_dir(spark, "signal_index")
+    out = out_dir or run_dir(spark, "signal_index")
     signal = _numbered_classified(spark, data_dir).where(F.col("noise_reason").isNull())
     write_row_index(signal, out, "row_id")
     return signal.select("row_id", "tick_id")
@@ -330,7 +330,7 @@ def signal_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def exclude_noise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tick rows whose row number is absent from the stored noise index, with price."""
-    out = out_dir or work_dir(spark, "noise_row_index")
+    out = out_dir or run_dir(spark, "noise_row_index")
     both = _numbered_classified(spark, data_dir)
     write_row_index(both.where(F.col("noise_reason").isNotNull()), out, "row_id")
     noise = read_row_index(spark, out, "row_id")
@@ -447,7 +447,7 @@ def write_lines_and_read_back(spark: SparkSession, rendered: DataFrame, out: str
 
 def write_tick_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Signal ticks with a timestamp, written back as tick text lines and read back."""
-    out = out_dir or work_dir(spark, "tick_lines_text")
+    out = out_dir or run_dir(spark, "tick_lines_text")
     rows = signal_ticks(spark, data_dir).where(F.col("ts").isNotNull())
     rendered = sy.render_lines(sy.timestamp_text(rows.drop("line"), None))
     return write_lines_and_read_back(spark, rendered, out).select("tick_id", "line")
@@ -492,7 +492,7 @@ def tick_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     generated, corrupted field by field, rendered and written under
     ``out_dir``.  Returns the written lines with their truth flags.
     """
-    out = out_dir or work_dir(spark, "tick_synthesis")
+    out = out_dir or run_dir(spark, "tick_synthesis")
     lines = _lines(spark, data_dir)
     parsed = tk.parse_ticks(tk.clean_lines(lines))
     size = parsed.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("start")).first()

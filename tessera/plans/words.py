@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words as wd
-from tessera.session import work_dir
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 
@@ -67,7 +67,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus frequency of every term, ranked by falling count; written to a folder."""
-    out = out_dir or work_dir(spark, "word_count")
+    out = out_dir or run_dir(spark, "word_count")
     ranked = wd.rank_counts(wd.term_counts(_corpus(spark, data_dir)))
     ranked.select("term", "n", "rank").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the deliverables of one run of ``job``.
+
+    Results are read lazily from what a run wrote, so a later run must not
+    replace it.
+    """
+    return work_dir(spark, job, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

@@ -44,6 +44,20 @@ def list_archive_files(lines: DataFrame) -> DataFrame:
     return wanted.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def object_keys(line: Column) -> Column:
+    """The top-level keys of a line that is exactly one JSON object, else NULL.
+
+    The JSON functions stop at the end of the first value, so text after it
+    would pass.  Inside an array and inside an object such text is an error
+    (or a second element).  Raw control characters are allowed between values
+    but not in strings, which only the strict parser tells apart.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    strict = ~line.rlike(r"[\x00-\x1F]") | F.try_parse_json(line).isNotNull()
+    return F.when(alone & strict, F.json_object_keys(line))
+
+
 def parse_posts(lines: DataFrame) -> DataFrame:
     """Parse each visible line into ``post`` (struct), ``is_delete`` and ``corrupt_record``.
 
@@ -52,7 +66,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     present is read from the object's own key list, because a parsed struct
     cannot tell a missing key from a null value.
     """
-    keys = F.json_object_keys(F.col("line"))
+    keys = object_keys(F.col("line"))
     ok = keys.isNotNull()
     return (visible_lines(lines)
             .withColumn("_keys", keys)
