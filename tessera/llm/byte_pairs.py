@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import add_columns
 
 UNRANKED = 1 << 60
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 300_000
 BLOCK_CHARACTERS = 1 << 20
 DECODED_TOKENS = 4096
 # The characters of Unicode's White_Space property.

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import add_columns, stage
+from tessera.llm.tables import add_columns, slices, stage
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 WORD = re.compile(r"[^\W\d_]+")
 SMOOTHING = 0.5
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -41,24 +41,28 @@ class LanguageModel:
         column = {language: i for i, language in enumerate(self.languages)}
         seen = np.array([priors[x] for x in self.languages], float)
         self.prior = np.log(seen / seen.sum()) if len(seen) else seen
-        counts: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
+        # One row of votes per feature; ``tables`` finds it by length and feature.
+        self.tables: dict[int, dict[str, int]] = defaultdict(dict)
+        rows = np.full((len(features), len(self.languages)), SMOOTHING, np.float32)
+        used = 0
         for language, length, feature, count in features:
-            row = counts[length].setdefault(feature, np.zeros(len(self.languages)))
-            row[column[language]] += count
-        self.tables = {}
-        for length, table in counts.items():
-            rows = np.array(list(table.values())) + SMOOTHING
-            self.tables[length] = dict(zip(table, np.log(rows / rows.sum(axis=0))))
+            row = self.tables[length].setdefault(feature, used)
+            used = max(used, row + 1)
+            rows[row, column[language]] += count
+        self.logs = rows[:used]
+        for table in self.tables.values():
+            own = np.fromiter(table.values(), np.int64, len(table))
+            self.logs[own] = np.log(self.logs[own] / self.logs[own].sum(axis=0))
 
     def votes(self, word: str) -> np.ndarray:
         known = self.tables.get(0, {}).get(word)
         if known is not None:
-            return known
+            return self.logs[known]
         for size in range(LONGEST_GRAM, 0, -1):
             table = self.tables.get(size, {})
             found = [table[g] for g in grams(word, size) if g in table]
             if found:
-                return np.mean(found, axis=0)
+                return self.logs[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -68,7 +72,7 @@ class Identifier:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.rows: dict[str, int] = {}
-        self.votes = np.zeros((1024, len(model.languages)))
+        self.votes = np.zeros((1024, len(model.languages)), np.float32)
 
     def _row(self, word: str) -> int:
         row = len(self.rows)
@@ -88,12 +92,12 @@ class Identifier:
                 self.rows.clear()
             known = self.rows.get
             rows = [r if (r := known(w)) is not None else self._row(w) for w in words[i:i + (1 << 16)]]
-            total += np.bincount(rows, minlength=1) @ self.votes[:max(rows) + 1] if len(rows) > 4096 else self.votes[rows].sum(axis=0)
+            total += np.bincount(rows, minlength=1) @ self.votes[:max(rows) + 1] if len(rows) > 4096 else self.votes[rows].sum(axis=0, dtype=float)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def train(labelled: DataFrame, sample_documents: int = 20_000, most_features: int = 400_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_documents: int = 10_000, most_features: int = 200_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most about ``sample_documents`` documents.
 
     The sample is chosen by a hash of the text.  Features met once are left out,
@@ -107,7 +111,7 @@ def train(labelled: DataFrame, sample_documents: int = 20_000, most_features: in
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words: dict[str, Counter] = defaultdict(Counter)
             documents = Counter()
             for text, language in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm.repeats import removed_mask, repeated_spans, with_spans, word_symbols
 from tessera.llm.rolling import BASES, SpanHasher
-from tessera.llm.tables import add_columns, stage
+from tessera.llm.tables import add_columns, slices, stage
 
 
 def _extend(window: int):
     """One row per window of the given runs, with its hashes over the full length."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for doc, text, spans in zip(batch.column("doc_id"), batch.column("text"), batch.column("spans").to_pylist()):
                 symbols, _ = word_symbols(pa.array([text.as_py()], pa.string()))
                 first = np.concatenate([np.arange(s["first"], s["first"] + s["windows"]) for s in spans])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BYTE_VALUES, byte_table, word_hashes, word_spans
-from tessera.llm.tables import add_columns, stage, text_bytes
+from tessera.llm.tables import add_columns, slices, stage, text_bytes
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MAILBOX = re.compile(r"[A-Za-z0-9._%+-]")
@@ -85,7 +85,7 @@ def _neighbours(text: str, start: int, end: int) -> list[str]:
 
 def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per identifier and neighbouring term: document, identifier, term, surroundings."""
-    for batch in batches:
+    for batch in slices(batches):
         rows: dict[str, list] = {"doc_id": [], "identifier": [], "term": [], "around": []}
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             for start, kind, end in find_identifiers(text or ""):
@@ -103,7 +103,7 @@ def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         hashes, counts = np.unique(_term_hashes(batch.column("text")), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["term_hash", "n"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BYTE_VALUES, WORDS_AT_ONCE, SpanHasher, byte_table, word_spans
-from tessera.llm.tables import add_columns, text_bytes
+from tessera.llm.tables import add_columns, slices, text_bytes
 
 CLASSES = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC = range(3)
@@ -131,12 +131,13 @@ def combine_votes(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.n
     return posterior, tables
 
 
-def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, epochs: int = 8, rate: float = 0.2) -> np.ndarray:
+def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, steps: int = 600, rate: float = 0.2) -> np.ndarray:
     """Weights (class, bucket) of a logistic model of the posterior labels, by adaptive gradient steps."""
     weights, squares = np.zeros((len(CLASSES), BUCKETS)), np.full((len(CLASSES), BUCKETS), 1e-6)
     rng = np.random.default_rng(0)
-    for _ in range(epochs if rows else 0):
-        for some in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 128)):
+    parts = max(1, len(rows) // 128)
+    for _ in range(-(-steps // parts) if rows else 0):
+        for some in np.array_split(rng.permutation(len(rows)), parts):
             bucket = np.concatenate([rows[i] for i in some])
             owner = np.repeat(np.arange(len(some)), [len(rows[i]) for i in some])
             wrong = predict(weights, owner, bucket, len(some)) - targets[some]
@@ -170,7 +171,7 @@ def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             done = 0
             for texts in _text_groups(batch.column("text")):
                 evidence, text, bucket = measure(texts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BYTE_VALUES, SpanHasher, anchored_runs, mix64, word_hashes, word_spans
-from tessera.llm.tables import stage, text_bytes
+from tessera.llm.tables import slices, stage, text_bytes
 
 WINDOWS_AT_ONCE = 1 << 19
 SPANS = "anchor bigint, span bigint, doc_id bigint, first bigint, windows bigint"
@@ -37,7 +37,7 @@ def byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchor_spans(words: bool, gram: int, window: int):
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column("doc_id").to_numpy()
             symbols, starts = (word_symbols if words else byte_symbols)(batch.column("text"))
             for at in range(0, len(symbols), WINDOWS_AT_ONCE):

@@ -123,25 +123,24 @@ def _whole_buckets(held: np.ndarray, distance: int, crowd: int, rows) -> Iterato
 
 
 def _midpoints(distance: int):
-    """Every fingerprint with all words up to half the distance away.
+    """Every fingerprint with all words up to half the distance (rounded up) away.
 
-    Two words are within an even distance exactly if some word is within half of
-    it from both.  An odd distance becomes even by adding a parity bit.
+    Two fingerprints are within the distance exactly if some word is within half
+    of it from both, rounded up for one and down for the other; rows of the
+    latter are ``inner``.
     """
-    width = 64 + distance % 2
-    flips = [f for size in range((distance + 1) // 2 + 1) for f in combinations(range(width), size)]
-    masks = np.array([sum(1 << i for i in f if i < 64) for f in flips], np.uint64)
-    parity = np.array([64 in f for f in flips], np.int64)
+    flips = [f for size in range((distance + 1) // 2 + 1) for f in combinations(range(64), size)]
+    masks = np.array([sum(1 << i for i in f) for f in flips], np.uint64)
+    inner = np.array([len(f) <= distance // 2 for f in flips])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column("fingerprint").to_numpy()
             for i in range(0, len(prints), 256):
                 own = prints[i:i + 256].view(np.uint64)
-                odd = np.bitwise_count(own).astype(np.int64)[:, None] * (distance % 2)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(own.view(np.int64), len(masks))), pa.array((own[:, None] ^ masks).ravel().view(np.int64)),
-                     pa.array(((odd + parity) % 2).ravel())], names=["fingerprint", "midpoint", "parity"])
+                     pa.array(np.tile(inner, len(own)))], names=["fingerprint", "midpoint", "inner"])
 
     return expand
 
@@ -158,10 +157,10 @@ def link_fingerprints(prints: DataFrame, distance: int, crowd: int = CROWD) -> D
     found = stage(keyed.repartition("mask", "key").sortWithinPartitions("mask", "key")
                   .mapInArrow(_compare_buckets(distance, crowd), "a bigint, b bigint"), "bucket-links")
     crowded = found.filter("b is null").select(F.col("a").alias("fingerprint")).distinct()
-    met = crowded.mapInArrow(_midpoints(distance), "fingerprint bigint, midpoint bigint, parity bigint")
-    least = stage(met.groupBy("midpoint", "parity").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("most"))
-                  .filter("b < most"), "midpoints")
-    through = met.join(least, ["midpoint", "parity"]).select(F.col("fingerprint").alias("a"), "b").filter("a != b")
+    met = crowded.mapInArrow(_midpoints(distance), "fingerprint bigint, midpoint bigint, inner boolean")
+    least = stage(met.groupBy("midpoint").agg(F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("b"), F.count(F.lit(1)).alias("n"))
+                  .filter("b is not null and n > 1").drop("n"), "midpoints")
+    through = met.join(least, "midpoint").select(F.col("fingerprint").alias("a"), "b").filter("a != b")
     return found.filter("b is not null").union(through).distinct()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.repeats import removed_mask, repeated_spans, with_spans
 from tessera.llm.rolling import BASES, BYTE_VALUES, SpanHasher
-from tessera.llm.tables import add_columns, stage
+from tessera.llm.tables import add_columns, slices, stage
 
 GRAM = 40
 # Runs of one anchor that are sorted together; more are sorted in parts.
@@ -125,7 +125,7 @@ def _sort_groups(window: int):
     """Sort whole groups together, as many as make up ``SORTED_BYTES``."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, size, current = [], 0, None
-        for batch in batches:
+        for batch in slices(batches):
             for anchor, part, parted, doc, first, run in zip(*(c.to_pylist() for c in batch.columns)):
                 if (anchor, part) != current and size > SORTED_BYTES:
                     yield _sort_runs(runs, window)
@@ -141,7 +141,7 @@ def _sort_groups(window: int):
 
 def _take_runs(window: int):
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 data = text.encode()

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tessera.session import cut_lineage
 
+# Python works on slices of about this size, however large Spark's batches are.
+SLICE_BYTES = 8 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +36,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few MB; at least one row each."""
+    for batch in batches:
+        rows = max(1, int(len(batch) * SLICE_BYTES / max(batch.nbytes, 1)))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def add_columns(df: DataFrame, added: str,
                 start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """``df`` with the columns of the schema string ``added``, computed batch by batch.
@@ -49,7 +59,7 @@ def add_columns(df: DataFrame, added: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in slices(batches):
             values = [v if isinstance(v, pa.Array) else pa.array(v) for v in compute(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + values,
                                              names=[f.name for f in schema])
