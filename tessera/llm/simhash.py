@@ -27,6 +27,8 @@ HASH_SEED = 42
 CROWD = 2048
 # Rows whose buckets are compared at once with shifted copies of themselves.
 SMALL_BUCKET = 32
+# Rows of a larger bucket that are compared with the rest of it at once.
+STRIP = 64
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -66,10 +68,11 @@ def _bucket_links(prints: np.ndarray, bucket: np.ndarray, distance: int) -> tupl
         right.append(a[near] + shift)
     for start, size in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
         own = prints[start:start + size]
-        found = [np.nonzero(np.bitwise_count(own[i:i + 256, None] ^ own) <= distance) for i in range(0, size, 256)]
-        a = np.concatenate([f[0] + 256 * k for k, f in enumerate(found)])
-        b = np.concatenate([f[1] for f in found])
-        roots = local_roots(int(size), a[a < b], b[a < b])
+        roots = np.arange(size)
+        # Near copies can all link to each other, so only a strip of the pairs is held at once.
+        for i in range(0, size, STRIP):
+            a, b = np.nonzero(np.bitwise_count(own[i:i + STRIP, None] ^ own[i:]) <= distance)
+            roots = local_roots(int(size), np.concatenate([a + i, np.arange(size)]), np.concatenate([b + i, roots]))
         tied = np.flatnonzero(roots != np.arange(size))
         left.append(start + tied)
         right.append(start + roots[tied])
