@@ -22,6 +22,8 @@ from tessera.llm.tables import add_columns, slices, text_bytes
 CLASSES = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC = range(3)
 NO_VOTE = 3
+# The first rules judge only the form of a text; insults can be well formed.
+FORM_RULES = 4
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 BUCKETS = 1 << 18
 STEM = 6
@@ -109,15 +111,17 @@ def rule_votes(evidence: np.ndarray) -> np.ndarray:
         np.where(insults > 0, TOXIC, NO_VOTE), np.where(insults > 1, TOXIC, np.where(insults == 0, CLEAN, NO_VOTE))], axis=1)
 
 
-def combine_votes(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def combine_votes(votes: np.ndarray, form_rules: int = 0, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Posterior class of every row, and every voter's table of votes given the class.
 
     Starts from voters who are right more often than not; their tables and the
-    posteriors then improve each other.
+    posteriors then improve each other.  The first ``form_rules`` voters are taken
+    to vote on toxic texts as they do on clean ones until the votes show otherwise.
     """
     kinds = len(CLASSES)
     tables = np.full((votes.shape[1], kinds, kinds + 1), 0.1)
     tables[:, range(kinds), range(kinds)] = 0.7
+    tables[:form_rules, TOXIC] = tables[:form_rules, CLEAN]
     prior = np.array([0.8, 0.1, 0.1])
     for _ in range(rounds):
         scores = np.log(prior) + sum(np.log(tables[v][:, votes[:, v]]).T for v in range(votes.shape[1]))
@@ -186,7 +190,7 @@ def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
     sample = rows.mapInArrow(vote, "votes array<bigint>, buckets array<int>").toArrow()
     if not sample.num_rows:
         return np.zeros((len(CLASSES), BUCKETS), np.float32)
-    posterior, _ = combine_votes(np.array(sample["votes"].to_pylist()))
+    posterior, _ = combine_votes(np.array(sample["votes"].to_pylist()), FORM_RULES)
     return fit_scorer([b.values.to_numpy() for b in sample["buckets"]], posterior).astype(np.float32)
 
 
