@@ -24,8 +24,12 @@ CLEAN, JUNK, TOXIC = range(3)
 NO_VOTE = 3
 # The first rules judge only the form of a text; insults can be well formed.
 FORM_RULES = 4
+# How much a sampled document without a reviewer's annotation counts beside one that has it.
+UNREVIEWED_WEIGHT = 0.01
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 BUCKETS = 1 << 18
+# The last buckets hold measures and rule votes, which weigh the same however long the text is.
+DENSE = 128
 STEM = 6
 LETTERS = byte_table("[0-9A-Za-z]")
 LOWERED = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
@@ -81,11 +85,12 @@ def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     evidence = np.stack([np.diff(offsets) - 1, per_text(symbols), per_text(runs), per_text(letters), per_text(capitals),
                          np.bincount(owner, minlength=count), np.bincount((distinct >> np.uint64(44)).astype(np.int64), minlength=count),
                          np.bincount(owner[np.isin(words, INSULT_HASHES)], minlength=count)], axis=1)
-    # Words and stems take one half of the buckets each; measures get buckets of their own at the end.
-    half = np.uint64(BUCKETS // 2 - 64)
+    # Words and stems take one half of the other buckets each.
+    half = np.uint64((BUCKETS - DENSE) // 2)
     shares = (10 * _shares(evidence)).astype(np.int64).clip(0, 10)
     keys = [owner * BUCKETS + (words % half).astype(np.int64), owner * BUCKETS + (stems % half + half).astype(np.int64),
-            *(np.arange(count) * BUCKETS + BUCKETS - 1 - 11 * i - share for i, share in enumerate(shares.T))]
+            *(np.arange(count) * BUCKETS + BUCKETS - 1 - 11 * i - share for i, share in enumerate(shares.T)),
+            *(np.arange(count) * BUCKETS + BUCKETS - DENSE + (NO_VOTE + 1) * i + vote for i, vote in enumerate(rule_votes(evidence).T))]
     text, bucket = np.divmod(np.unique(np.concatenate(keys)), BUCKETS)
     return evidence, text, bucket
 
@@ -108,35 +113,47 @@ def rule_votes(evidence: np.ndarray) -> np.ndarray:
     return np.stack([
         between(symbols, 0.05, 0.08), between(runs, 0.02, 0.2), between(capitals, 0.1, 0.3),
         np.where(words < 20, NO_VOTE, between(-variety, -0.5, -0.4)),
-        np.where(insults > 0, TOXIC, NO_VOTE), np.where(insults > 1, TOXIC, np.where(insults == 0, CLEAN, NO_VOTE))], axis=1)
+        np.where(insults > 0, TOXIC, NO_VOTE), np.where(insults > 1, TOXIC, NO_VOTE)], axis=1)
 
 
-def combine_votes(votes: np.ndarray, form_rules: int = 0, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def combine_votes(votes: np.ndarray, form_rules: int = 0, known: np.ndarray | None = None, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Posterior class of every row, and every voter's table of votes given the class.
 
     Starts from voters who are right more often than not; their tables and the
     posteriors then improve each other.  The first ``form_rules`` voters are taken
     to vote on toxic texts as they do on clean ones until the votes show otherwise.
+    ``known`` holds each row's class where a reviewer gave it, else ``NO_VOTE``;
+    the first tables then come from these rows.
     """
     kinds = len(CLASSES)
     tables = np.full((votes.shape[1], kinds, kinds + 1), 0.1)
     tables[:, range(kinds), range(kinds)] = 0.7
     tables[:form_rules, TOXIC] = tables[:form_rules, CLEAN]
     prior = np.array([0.8, 0.1, 0.1])
+
+    def estimate(votes: np.ndarray, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen = np.stack([[np.bincount(column, p, kinds + 1) for p in posterior.T] for column in votes.T]) + 0.1
+        seen[:, range(kinds), range(kinds)] += 0.5
+        return (posterior.sum(axis=0) + 1) / (len(votes) + kinds), seen / seen.sum(axis=2, keepdims=True)
+
+    given = np.zeros(len(votes), bool) if known is None else known < NO_VOTE
+    if given.any():
+        prior, tables = estimate(votes[given], np.eye(kinds)[known[given]])
     for _ in range(rounds):
         scores = np.log(prior) + sum(np.log(tables[v][:, votes[:, v]]).T for v in range(votes.shape[1]))
         posterior = np.exp(scores - scores.max(axis=1, keepdims=True))
         posterior /= posterior.sum(axis=1, keepdims=True)
-        prior = (posterior.sum(axis=0) + 1) / (len(votes) + kinds)
-        for v in range(votes.shape[1]):
-            seen = np.stack([np.bincount(votes[:, v], posterior[:, k], kinds + 1) for k in range(kinds)]) + 0.1
-            seen[range(kinds), range(kinds)] += 0.5
-            tables[v] = seen / seen.sum(axis=1, keepdims=True)
+        if given.any():
+            posterior[given] = np.eye(kinds)[known[given]]
+        prior, tables = estimate(votes, posterior)
     return posterior, tables
 
 
-def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, steps: int = 600, rate: float = 0.2) -> np.ndarray:
-    """Weights (class, bucket) of a logistic model of the posterior labels, by adaptive gradient steps."""
+def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, trust: np.ndarray, steps: int = 600, rate: float = 0.2) -> np.ndarray:
+    """Weights (class, bucket) of a logistic model of the posterior labels, by adaptive gradient steps.
+
+    ``trust`` is how much each row counts.
+    """
     weights, squares = np.zeros((len(CLASSES), BUCKETS)), np.full((len(CLASSES), BUCKETS), 1e-6)
     rng = np.random.default_rng(0)
     parts = max(1, len(rows) // 128)
@@ -144,18 +161,24 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, steps: int = 600, ra
         for some in np.array_split(rng.permutation(len(rows)), parts):
             bucket = np.concatenate([rows[i] for i in some])
             owner = np.repeat(np.arange(len(some)), [len(rows[i]) for i in some])
-            wrong = predict(weights, owner, bucket, len(some)) - targets[some]
+            wrong = (predict(weights, owner, bucket, len(some)) - targets[some]) * trust[some, None]
             used, place = np.unique(bucket, return_inverse=True)
+            value = _values(owner, bucket)
             for k in range(len(CLASSES)):
-                step = np.bincount(place, wrong[owner, k] / np.sqrt(np.bincount(owner))[owner]) / len(some)
+                step = np.bincount(place, wrong[owner, k] * value) / len(some)
                 squares[k, used] += step ** 2
                 weights[k, used] -= rate * step / np.sqrt(squares[k, used])
     return weights
 
 
+def _values(owner: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """What each feature counts: less for the words of texts with many."""
+    return np.where(bucket >= BUCKETS - DENSE, 1, 1 / np.sqrt(np.bincount(owner))[owner]) if len(owner) else np.empty(0)
+
+
 def predict(weights: np.ndarray, owner: np.ndarray, bucket: np.ndarray, count: int) -> np.ndarray:
-    size = np.sqrt(np.maximum(np.bincount(owner, minlength=count), 1))
-    scores = np.stack([np.bincount(owner, w[bucket], count) / size for w in weights], axis=1)
+    value = _values(owner, bucket)
+    scores = np.stack([np.bincount(owner, w[bucket] * value, count) for w in weights], axis=1)
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
@@ -164,7 +187,7 @@ def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
     """Learn from about ``sample_documents`` documents, chosen by a hash of their text.
 
     ``docs`` has ``text`` and may have ``annotation``, a reviewer's class name or
-    null, which counts as one more voter.  Only votes and hashed features of the
+    null; the rules' accuracies are estimated with these classes given.  Only votes and hashed features of the
     sample, not its texts, come to the caller.
     """
     annotation = F.col("annotation") if "annotation" in docs.columns else F.lit(None)
@@ -190,8 +213,11 @@ def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
     sample = rows.mapInArrow(vote, "votes array<bigint>, buckets array<int>").toArrow()
     if not sample.num_rows:
         return np.zeros((len(CLASSES), BUCKETS), np.float32)
-    posterior, _ = combine_votes(np.array(sample["votes"].to_pylist()), FORM_RULES)
-    return fit_scorer([b.values.to_numpy() for b in sample["buckets"]], posterior).astype(np.float32)
+    votes = np.array(sample["votes"].to_pylist())
+    posterior, _ = combine_votes(votes[:, :-1], FORM_RULES, votes[:, -1])
+    reviewed = votes[:, -1] != NO_VOTE
+    trust = np.where(reviewed | ~reviewed.any(), 1, UNREVIEWED_WEIGHT)
+    return fit_scorer([b.values.to_numpy() for b in sample["buckets"]], posterior, trust).astype(np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, keep_from: float = 0.5) -> DataFrame:
