@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -110,28 +111,34 @@ def train(labelled: DataFrame, sample_documents: int = 10_000, most_features: in
         share = int(sample_documents / count * (1 << 30))
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words per language; the empty word counts documents."""
         for batch in slices(batches):
-            words: dict[str, Counter] = defaultdict(Counter)
-            documents = Counter()
+            words = Counter()
             for text, language in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words[language].update(WORD.findall(text.lower()))
-                documents[language] += 1
-            for language, counts in words.items():
-                features = Counter({(-1, ""): documents[language]})
-                for word, n in counts.items():
-                    features[0, word] += n
-                    for size in range(1, LONGEST_GRAM + 1):
-                        for gram in grams(word, size):
-                            features[size, gram] += n
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [language] * len(features), "length": [k[0] for k in features],
-                    "feature": [k[1] for k in features], "n": list(features.values())})
-
-    counted = stage(rows.mapInArrow(count_features, "lang string, length bigint, feature string, n bigint")
+                words.update(zip(repeat(language), WORD.findall(text.lower())))
+                words[language, ""] += 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in words]), pa.array([k[1] for k in words]), pa.array(words.values())], names=["lang", "word", "n"])
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = Counter()
+            for language, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                features[language, 0, word] += n
+                for size in range(1, LONGEST_GRAM + 1):
+                    for gram in grams(word, size):
+                        features[language, size, gram] += n
+            yield pa.RecordBatch.from_pydict(
+                {name: [k[i] for k in features] for i, name in enumerate(("lang", "length", "feature"))} | {"n": list(features.values())},
+                schema=pa.schema([("lang", pa.string()), ("length", pa.int64()), ("feature", pa.string()), ("n", pa.int64())]))
+
+    words = stage(rows.mapInArrow(count_words, "lang string, word string, n bigint")
+                  .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+    counted = stage(words.filter("word != ''").mapInArrow(count_grams, "lang string, length bigint, feature string, n bigint")
                     .groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")), "language-features")
-    priors = {r.lang: r.n for r in counted.filter("length = -1").collect()}
-    best = counted.filter("length >= 0 and n > 1").orderBy(F.desc("n"), "length", "feature", "lang").limit(most_features)
+    priors = {r.lang: r.n for r in words.filter("word = ''").collect()}
+    best = counted.filter("n > 1").orderBy(F.desc("n"), "length", "feature", "lang").limit(most_features)
     return LanguageModel([tuple(r) for r in best.select("lang", "length", "feature", "n").toLocalIterator()], priors)
 
 

@@ -17,7 +17,7 @@ MASK = (1 << 64) - 1
 # Odd multipliers; any odd number is invertible modulo 2**64.
 BASES = (0x9E3779B97F4A7C15 | 3, 0xC2B2AE3D27D4EB4F)
 POSITION_BITS = 26
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 14
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tessera.session import cut_lineage
 
 # Python works on slices of about this size, however large Spark's batches are.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
