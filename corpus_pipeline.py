@@ -44,7 +44,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
-    decoded = decode_documents(encode_documents(docs, vocabulary_file()), vocabulary_file())
+    # Written in between, so that a task never holds an encoder and a decoder at once.
+    encoded = stage(encode_documents(docs, vocabulary_file()), "token-ids")
+    decoded = decode_documents(encoded, vocabulary_file())
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids",
                           (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
 
