@@ -21,6 +21,7 @@ from tessera.llm.personal_data import sanitise
 from tessera.llm.quality import score_quality, train_scorer
 from tessera.llm.simhash import group_near_duplicates
 from tessera.llm.string_dedup import remove_repeated_strings
+from tessera.llm.tables import stage
 from tessera.llm.url_filters import judge_urls
 from tessera.sources.tables import read_table
 
@@ -45,7 +46,8 @@ def digest_of_list(items: Column) -> Column:
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of each document's token ids and of their decoded text."""
-    encoded = encode_documents(documents(spark, data_dir), vocabulary_file()).drop("text")
+    # Written in between, so that a task never holds an encoder and a decoder at once.
+    encoded = stage(encode_documents(documents(spark, data_dir), vocabulary_file()).drop("text"), "token-ids")
     return decode_documents(encoded, vocabulary_file()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
