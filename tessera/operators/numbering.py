@@ -51,9 +51,9 @@ def number_in_file_order(df: DataFrame, file_col: str = "file_path", pos_col: st
         offsets = bucket_offsets(df, file_col, pos_col, bucket_size)
     order = [F.col(pos_col)] + ([F.col(tie_col)] if tie_col else [])
     keyed = df.withColumn("_bucket", F.floor(F.col(pos_col) / bucket_size))
-    ranked = keyed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(file_col, "_bucket").orderBy(*order)))
-    return (ranked.join(offsets.select(file_col, "_bucket", "_offset"), [file_col, "_bucket"])
+    # joined before ranking, so that buckets missing from ``offsets`` are never sorted
+    return (keyed.join(offsets.select(file_col, "_bucket", "_offset"), [file_col, "_bucket"])
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(file_col, "_bucket").orderBy(*order)))
             .withColumn(out_col, F.col("_offset") + F.col("_rank"))
             .drop("_bucket", "_rank", "_offset"))
 
