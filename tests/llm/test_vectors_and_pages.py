@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,14 +35,26 @@ def test_vector_links_against_all_pairs(spark, tile):
     odd = [(1000, None), (1001, []), (1002, [0.0] * 24), (1003, [float("nan")] * 24), (1004, [None] + [1.0] * 23), (1005, [1.0] * 7)]
     rows = [(i, v.tolist()) for i, v in vectors.items()]
     table = spark.createDataFrame(rows + odd + rows[:1], "vec_id bigint, embedding array<float>")
-    found = {r.vec_id: r for r in link_vectors(table, 0.9, cell_size=50, tile=tile).collect()}
+    found = {r.vec_id: r for r in link_vectors(table, 0.9, tile=tile).collect()}
     expected = brute_links(vectors, 0.9)
-    assert sum(found[i].n_links for i in vectors) >= 0.999 * sum(n for n, _ in expected.values()) > 5000
-    assert all(found[i].n_links <= expected[i][0] for i in vectors)
-    assert sum(found[i].component_id == expected[i][1] for i in vectors) >= 398
+    assert {i: (found[i].n_links, found[i].component_id) for i in vectors} == expected and sum(n for n, _ in expected.values()) > 5000
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_links_just_over_the_threshold_are_all_found(spark):
+    # Made-up pairs at a cosine of 0.901 and of 0.899, in a table of many unrelated directions.
+    rng = np.random.default_rng(1)
+    first, other = rng.standard_normal((2, 6000, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (first * other).sum(axis=1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosine = np.where(np.arange(6000) % 2, 0.899, 0.901)[:, None]
+    both = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * other])
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(12_000), "embedding": both.tolist()}), "vec_id bigint, embedding array<double>")
+    found = link_vectors(table, 0.9).filter("n_links > 0").collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i + k, 1, i) for i in range(0, 6000, 2) for k in (0, 6000)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
