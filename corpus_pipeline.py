@@ -21,9 +21,10 @@ from tessera.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang``."""
-    found = identify_language(docs, train(docs)).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without text in any language; fill in a missing ``lang`` where one could be learned."""
+    # Without any known language every text is undetermined, also one with letters.
+    found = identify_language(docs, train(docs)).filter((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,6 +84,12 @@ def test_url_rules(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("h:", "//k/p", None, "allow")]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "漢字", None), (3, "12 !?", None), (4, None, None)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None)}
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/documents.parquet")
     docs = before
