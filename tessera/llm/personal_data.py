@@ -1,24 +1,26 @@
 """Personal data: identifiers found by form, and terms that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-Removing them is not enough where a word occurs almost only beside one of them:
-whoever reads that word learns whom the text is about.  Corpus counts tell how
-much of an identifier's information content a neighbouring term discloses
-(pointwise mutual information over information content).  Terms that disclose
-more than a threshold are generalised or removed as well.
+Removing them is not enough where a word occurs almost only together with one
+of them: whoever reads that word learns whom the text is about.  Corpus counts
+tell how much of an identifier's information content a term in the same document
+discloses (pointwise mutual information over information content).  Terms that
+disclose more than a threshold are generalised or removed wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rolling import BYTE_VALUES, byte_table, word_hashes, word_spans
+from tessera.llm.rolling import byte_table, word_hashes, word_spans
 from tessera.llm.tables import add_columns, slices, stage, text_bytes
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -31,9 +33,10 @@ DIGIT = re.compile("[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
 TERM = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 TERM_BYTES = byte_table("[0-9A-Za-z]")
-LOWERED = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
-NEIGHBOURS = 5
-NEAR_CHARACTERS = 400
+# Entries of a frequency table that travels to the executors.
+MOST_FREQUENT = 1_000_000
+# Bits of a term's hash that the filter of revealing terms looks at.
+FILTER_BITS = 22
 
 
 def passes_luhn(digits: str) -> bool:
@@ -73,74 +76,131 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _term_hashes(texts: pa.Array) -> np.ndarray:
-    data, _ = text_bytes(texts, gap=" ")
-    return word_hashes(data, *word_spans(data, TERM_BYTES), LOWERED).view(np.int64)
+def without_identifiers(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with a space for every character of an identifier."""
+    parts, done = [], 0
+    for start, _, end in spans:
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-def _neighbours(text: str, start: int, end: int) -> list[str]:
-    before = TERM.findall(text, max(0, start - NEAR_CHARACTERS), start)[-NEIGHBOURS:]
-    return before + TERM.findall(text, end, end + NEAR_CHARACTERS)[:NEIGHBOURS]
+def _term_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every term, in any case the same, and the position of its text."""
+    data, offsets = text_bytes(pc.utf8_lower(pa.array(texts, pa.large_string())), gap=" ")
+    begin, end = word_spans(data, TERM_BYTES)
+    return word_hashes(data, begin, end).view(np.int64), np.searchsorted(offsets, begin, "right") - 1
 
 
-def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per identifier and neighbouring term: document, identifier, term, surroundings."""
-    for batch in slices(batches):
-        rows: dict[str, list] = {"doc_id": [], "identifier": [], "term": [], "around": []}
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for start, kind, end in find_identifiers(text or ""):
-                terms = [t for t in _neighbours(text, start, end) if not DIGIT.search(t)]
-                value = f"{KINDS[kind]}:{text[start:end].lower()}"
-                around = " ".join(terms).lower()
-                for term in {t.lower() for t in terms}:
-                    for name, item in zip(rows, (doc, value, term, around)):
-                        rows[name].append(item)
-        if rows["term"]:
-            hashes = [_term_hashes(pa.array([t]))[0] for t in rows["term"]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["doc_id"], pa.int64()), *(pa.array(rows[n], pa.string()) for n in ("identifier", "term", "around")),
-                 pa.array(hashes, pa.int64())], names=["doc_id", "identifier", "term", "around", "term_hash"])
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(texts: list[str | None]) -> tuple[list[set[int]], np.ndarray, np.ndarray]:
+    """Identifiers (hashed) of each text, and each text's distinct terms outside them: hashes and positions of texts."""
+    identifiers, visible = [], []
+    for text in texts:
+        spans = find_identifiers(text or "")
+        identifiers.append({int.from_bytes(blake2b(f"{kind}:{text[start:end].lower()}".encode(), digest_size=8).digest(), "little", signed=True)
+                            for start, kind, end in spans})
+        visible.append(without_identifiers(text or "", spans))
+    terms, owner = _term_hashes(visible)
+    order = np.lexsort((terms, owner))
+    terms, owner = terms[order], owner[order]
+    new = np.ones(len(terms), bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+    return identifiers, terms[new], owner[new]
+
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each identifier and each term occurs."""
     for batch in slices(batches):
-        hashes, counts = np.unique(_term_hashes(batch.column("text")), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["term_hash", "n"])
+        identifiers, terms, _ = _read(batch.column("text").to_pylist())
+        for kind, items in (("identifier", np.array([i for found in identifiers for i in found], np.int64)), ("term", terms)):
+            items, counts = np.unique(items, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(items), pa.string()), pa.array(items), pa.array(counts)], names=["kind", "item", "n"])
+
+
+class Frequencies:
+    """Counts of the most frequent items; ``rest`` is the most that any other can have."""
+
+    def __init__(self, counts: DataFrame, above: float):
+        found = counts.filter(F.col("n") > above).orderBy(F.desc("n")).limit(MOST_FREQUENT).select("item", "n").toArrow()
+        items, n = found["item"].to_numpy(), found["n"].to_numpy()
+        order = np.argsort(items)
+        self.items, self.n = items[order], n[order]
+        self.rest = int(n.min()) if len(n) == MOST_FREQUENT else int(above)
+
+    def of(self, items: np.ndarray, otherwise: int) -> np.ndarray:
+        if not len(self.items):
+            return np.full(len(items), otherwise)
+        at = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        return np.where(self.items[at] == items, self.n[at], otherwise)
 
 
-def revealing_terms(docs: DataFrame, threshold: float = 0.9, surroundings: int = 3) -> DataFrame:
-    """Terms to hide, per document: ``doc_id``, ``terms`` of (term, disclosure).
+def revealing_terms(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Hashes of the terms to hide, with their ``disclosure``.
 
     Disclosure is PMI(identifier; term) / information content of the
-    identifier: 1 where the term occurs nowhere else, 0 where both are
-    independent.  A pair counts only when it was met in at least
-    ``surroundings`` different surroundings, so copies of one text prove nothing.
+    identifier, over documents: 1 where the term occurs only together with the
+    identifier, 0 where both are independent.  The highest over all identifiers
+    counts.
     """
-    beside = stage(docs.select("doc_id", "text").mapInArrow(
-        _co_occurrences, "doc_id bigint, identifier string, term string, around string, term_hash bigint"), "beside")
-    pairs = (beside.groupBy("identifier", "term", "term_hash", "around").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("identifier", "term", "term_hash").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("different"))
-             .filter(F.col("different") >= surroundings))
-    counts = stage(docs.select("text").mapInArrow(_count_terms, "term_hash bigint, n bigint")
-                   .groupBy("term_hash").agg(F.sum("n").alias("n")), "term-counts")
-    words = F.lit(float(max(2, counts.agg(F.sum("n")).first()[0] or 0)))
-    known = pairs.join(counts, "term_hash")
-    identifiers = pairs.groupBy("identifier").agg(F.max("together").alias("uses"))
-    disclosure = F.log(words * F.col("together") / (F.col("uses") * F.col("n"))) / F.log(words / F.col("uses"))
-    revealing = stage(known.join(identifiers, "identifier").withColumn("disclosure", disclosure)
-                      .filter(F.col("disclosure") >= threshold).select("identifier", "term", "disclosure"), "revealing")
-    return (beside.select("doc_id", "identifier").filter("doc_id is not null").distinct().join(revealing, "identifier")
-            .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("term", "disclosure")).alias("terms")))
-
-
-def hide(text: str, spans: list[tuple[int, int, int]], disclosure: dict[str, float], remove_from: float) -> str:
-    """``text`` with identifiers and generalised terms named by kind, and removed terms cut out."""
+    texts = docs.select("text").filter("text is not null")
+    documents = max(1, texts.count())
+    counts = stage(texts.mapInArrow(_count_documents, "kind string, item bigint, n bigint")
+                   .groupBy("kind", "item").agg(F.sum("n").alias("n")), "document-counts")
+    uses, terms = (counts.filter(F.col("kind") == kind).select("item", "n") for kind in ("identifier", "term"))
+
+    def most(used):
+        """Documents that a term can be in and still disclose enough of an identifier in ``used`` documents."""
+        return (documents / used) ** (1 - threshold) * used * (1 + 1e-9)
+
+    sent = docs.sparkSession.sparkContext.broadcast((Frequencies(uses, 1), Frequencies(terms, most(1))))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Identifiers with the terms of their documents, without terms too frequent to disclose enough."""
+        often_used, frequent = sent.value
+        for batch in slices(batches):
+            identifiers, terms, owner = _read(batch.column("text").to_pylist())
+            first = np.searchsorted(owner, np.arange(len(identifiers) + 1))
+            for i, found in enumerate(identifiers):
+                if found:
+                    own = terms[first[i]:first[i + 1]]
+                    n = frequent.of(own, 0)
+                    items = np.array(list(found), np.int64)
+                    for item, used in zip(items, often_used.of(items, often_used.rest)):
+                        rare = own[n <= most(used)]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), item)), pa.array(rare)], names=["identifier", "term"])
+
+    together = (texts.mapInArrow(pair, "identifier bigint, term bigint").groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("together"))
+                .join(uses.select(F.col("item").alias("identifier"), F.col("n").alias("uses")), "identifier")
+                .join(terms.select(F.col("item").alias("term"), "n"), "term"))
+    content = F.log(F.lit(float(documents)) / F.col("uses"))
+    disclosure = F.when(content > 0, 1 + F.log(F.col("together") / F.col("n")) / F.nullif(content, F.lit(0.0)))
+    return stage(together.withColumn("disclosure", disclosure).filter(F.col("disclosure") >= threshold)
+                 .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing")
+
+
+def _terms_by_text(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``text_key`` of every document that holds revealing terms, with these ``revealing_terms``."""
+    low = (1 << FILTER_BITS) - 1
+    bits = np.zeros(low + 1, bool)
+    bits[revealing.select(F.col("term").bitwiseAND(low).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, terms, owner = _read(batch.column("text").to_pylist())
+            some = sent.value[terms & low]
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(owner[some])), pa.array(terms[some])], names=["text_key", "term"])
+
+    return (docs.select("text_key", "text").mapInArrow(holders, "text_key bigint, term bigint").distinct().join(revealing, "term")
+            .groupBy("text_key").agg(F.collect_list(F.struct("term", "disclosure")).alias("revealing_terms")))
+
+
+def hide(text: str, spans: list[tuple[int, int, int]], removed: set[int]) -> str:
+    """``text`` with the spans named by kind; those that start in ``removed`` are cut out."""
     parts, done = [], 0
     for start, kind, end in spans:
         if start >= done:
-            removed = KINDS[kind] == "term" and disclosure[text[start:end].lower()] >= remove_from
-            parts += [text[done:start], "" if removed else f"[{KINDS[kind].upper()}]"]
+            parts += [text[done:start], "" if start in removed else f"[{KINDS[kind].upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
 
@@ -148,14 +208,14 @@ def hide(text: str, spans: list[tuple[int, int, int]], disclosure: dict[str, flo
 def sanitise(docs: DataFrame, generalise_from: float = 0.9, remove_from: float = 0.97) -> DataFrame:
     """Add ``personal_spans`` (kind, start, end in characters) and ``clean_text``.
 
-    Identifiers are replaced by their kind in brackets.  In documents that hold
-    an identifier, terms disclosing at least ``generalise_from`` of it become
-    ``[TERM]`` and those disclosing ``remove_from`` are cut out.  A null text has
-    no spans and stays null.  A row without ``doc_id`` is cleared of identifiers
-    only; rows that share a ``doc_id`` share their revealing terms.
+    Identifiers are replaced by their kind in brackets.  In all documents, terms
+    disclosing at least ``generalise_from`` of an identifier become ``[TERM]``
+    and those disclosing ``remove_from`` are cut out.  A null text has no spans
+    and stays null.
     """
-    terms = revealing_terms(docs, generalise_from).select(F.col("doc_id").alias("revealed_in"), F.col("terms").alias("revealing_terms"))
-    joined = docs.join(terms, docs["doc_id"] == terms["revealed_in"], "left").drop("revealed_in")
+    # Copies of a text under different ids get different keys, so that no key is crowded.
+    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    joined = keyed.join(_terms_by_text(keyed, revealing_terms(docs, generalise_from)), "text_key", "left").drop("text_key")
 
     def start():
         span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -164,13 +224,18 @@ def sanitise(docs: DataFrame, generalise_from: float = 0.9, remove_from: float =
             all_spans, texts = [], []
             for text, terms in zip(batch.column("text").to_pylist(), batch.column("revealing_terms").to_pylist()):
                 spans = find_identifiers(text or "")
-                disclosure = {t["term"]: t["disclosure"] for t in terms or ()}
-                if disclosure:
-                    covered = [(s, e) for s, _, e in spans]
-                    spans = sorted(spans + [(m.start(), 4, m.end()) for m in TERM.finditer(text) if m.group().lower() in disclosure
-                                            and not any(s < m.end() and m.start() < e for s, e in covered)])
+                removed = set()
+                if terms:
+                    disclosure = {t["term"]: t["disclosure"] for t in terms}
+                    visible = without_identifiers(text, spans)
+                    for m, term in zip(TERM.finditer(visible), _term_hashes([visible])[0].tolist()):
+                        if term in disclosure:
+                            spans.append((m.start(), KINDS.index("term"), m.end()))
+                            if disclosure[term] >= remove_from:
+                                removed.add(m.start())
+                    spans.sort()
                 all_spans.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans])
-                texts.append(hide(text, spans, disclosure, remove_from) if spans else text)
+                texts.append(hide(text, spans, removed) if spans else text)
             return [pa.array(all_spans, span_type), pa.array(texts, pa.string())]
 
         return clean

@@ -236,6 +236,17 @@ def test_revealing_terms_are_hidden(spark):
     assert found[None].clean_text == "hello [EMAIL]"
 
 
+def test_revealing_terms_are_hidden_wherever_they_stand(spark):
+    # Made-up: a name far from an address, one that also stands without it, and one met a single time.
+    rng = random.Random(8)
+    rows = [(i, f"Quuxly7 {sentence(rng, 20)} joe@example.com") for i in range(3)]
+    rows += [(3, "today QUUXLY7 was here"), (None, "quuxly7 again"), (4, f"ann@example.com {sentence(rng, 9)} Vimbor")]
+    rows += [(10 + i, f"today was here again {sentence(rng, 8)}") for i in range(1000)]
+    found = {r.doc_id: r.clean_text for r in sanitise(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(name in text.lower() for text in found.values() for name in ("quuxly7", "vimbor"))
+    assert found[3] == "today [TERM] was here" and found[None] == "[TERM] again"
+
+
 def test_votes_and_scores(spark):
     rng = np.random.default_rng(0)
     truth = rng.choice(3, 4000, p=[0.7, 0.2, 0.1])
