@@ -22,6 +22,7 @@ from tessera.llm.quality import score_quality, train_scorer
 from tessera.llm.simhash import group_near_duplicates
 from tessera.llm.string_dedup import remove_repeated_strings
 from tessera.llm.tables import stage
+from tessera.llm.token_links import align_tokenizers
 from tessera.llm.url_filters import judge_urls
 from tessera.sources.tables import read_table
 
@@ -36,6 +37,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The piece model with byte fallback in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
 
@@ -53,6 +59,12 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def linked_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, scored by corpus-wide counts."""
+    linked = align_tokenizers(documents(spark, data_dir), vocabulary_file(), piece_model_file(), digests=True)
+    return linked.withColumnRenamed("groups", "groups_sha256")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document; a third is held out of training by a hash of its id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
