@@ -16,6 +16,7 @@ from tessera.llm.byte_pairs import decode_documents, encode_documents
 from tessera.llm.decontamination import match_benchmark
 from tessera.llm.embedding_dedup import link_vectors
 from tessera.llm.language_id import identify_language, train
+from tessera.llm.page_text import extract_text
 from tessera.llm.passage_dedup import remove_repeated_passages
 from tessera.llm.personal_data import sanitise
 from tessera.llm.quality import score_quality, train_scorer
@@ -94,6 +95,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS, unwanted).select("page_id", "host", "path", "rule", "verdict")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document shares word for word with benchmark items."""
     marked = match_benchmark(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
