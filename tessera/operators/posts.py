@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
 from tessera.functions.patterns import COMPANY_PATTERNS, COMPANY_TERMS, TRACKED_NAMES
+from tessera.operators.joins import broadcast_if_small
+from tessera.session import cut_lineage
 from tessera.sources.archive import parse_posts
 
 COUNT_FEATURES = ["tf_ms", "tf_ibm", "tf_sbx", "tf_nv", "tf_yh", "n_mentions", "n_hashtags",
@@ -126,10 +128,16 @@ def daily_mentions(posts: DataFrame, terms: list[str] | None = None) -> DataFram
     return daily.unpivot(["date"], terms, "term", "mentions")
 
 
-def first_text_positions(posts: DataFrame) -> DataFrame:
-    """Earliest archive position of each distinct post text (map-side combined)."""
+def first_of_repeated_texts(posts: DataFrame) -> DataFrame:
+    """Earliest archive position of each text that several posts have.
+
+    Combined where the posts are read, and stored: few texts repeat, so the
+    table is broadcast when small.  A larger one is joined by shuffle, and as it
+    is a stored table, adaptive execution can split the posts of a hot text.
+    """
     pos = F.struct("file_path", "line_no", "line_id")
-    return posts.where(F.col("text").isNotNull()).groupBy("text").agg(F.min(pos).alias("_first"))
+    firsts = posts.where(F.col("text").isNotNull()).groupBy("text").agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    return broadcast_if_small(cut_lineage(firsts.where("_n > 1").drop("_n"), "repeated_texts"))
 
 
 def dedupe_reposts(posts: DataFrame) -> DataFrame:
@@ -137,12 +145,10 @@ def dedupe_reposts(posts: DataFrame) -> DataFrame:
 
     A post with no retweets (0 or NULL) is always kept; a retweeted post is
     kept only when it is the first occurrence of its text.  Archive order is
-    (file_path, line_no).  The earliest position per text is aggregated and
-    joined back, so a text repeated across much of the archive is combined
-    map-side and its join partition split by adaptive execution.
+    (file_path, line_no).
     """
     pos = F.struct("file_path", "line_no", "line_id")
-    joined = posts.join(first_text_positions(posts), "text", "left")
+    joined = posts.join(first_of_repeated_texts(posts), "text", "left")
     keep = ((F.coalesce(F.col("retweet_count"), F.lit(0)) <= 0)
             | F.col("_first").isNull() | (pos == F.col("_first")))
     return joined.where(keep).drop("_first")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tokenize_words as token_expr
 from tessera.operators.numbering import global_row_number
 
-# Largest stop-word list accepted inline in the filter expression.
-MAX_STOP_WORDS = 100_000
+# Stop words held in the filter expression; a longer list is joined.
+INLINE_STOP_WORDS = 20_000
 
 
 def tokenize_words(docs: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -55,13 +55,19 @@ def remove_stopwords(docs: DataFrame, stop_words: DataFrame, tokens: str = "toke
                      word: str = "word") -> DataFrame:
     """Drop stop words from ``tokens``, keeping order and repeats.
 
-    The stop list is a small reference table; it is checked against
-    ``MAX_STOP_WORDS`` and applied as an in-expression filter, so the tokens
-    never leave their rows.
+    A usual list becomes a hash set inside the filter expression, so tokens
+    never leave their rows.  A longer one is joined to the distinct words of the
+    texts' tokens; each text then leaves out those of its own words that the
+    join found.
     """
-    words = [r[0] for r in stop_words.select(word).where(F.col(word).isNotNull()).distinct()
-             .limit(MAX_STOP_WORDS + 1).collect()]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list larger than {MAX_STOP_WORDS}")
-    stop = F.array(*[F.lit(w) for w in sorted(words)]) if words else F.array().cast("array<string>")
-    return docs.withColumn(tokens, F.filter(F.col(tokens), lambda t: ~F.array_contains(stop, t)))
+    listed = stop_words.select(F.col(word).alias("_word")).where(F.col(word).isNotNull()).distinct()
+    words = [r[0] for r in listed.limit(INLINE_STOP_WORDS + 1).collect()]
+    if len(words) <= INLINE_STOP_WORDS:
+        return docs.withColumn(tokens, F.filter(F.col(tokens), lambda t: ~t.isin(words))) if words else docs
+    # Equal token lists lose the same words, so the list itself can be the key.
+    key = F.xxhash64(F.col(tokens)), F.md5(F.to_json(F.struct(tokens)))
+    keyed = docs.withColumns({"_key1": key[0], "_key2": key[1]})
+    found = (keyed.select("_key1", "_key2", F.explode(F.array_distinct(tokens)).alias("_word")).distinct()
+             .join(listed, "_word").groupBy("_key1", "_key2").agg(F.collect_list("_word").alias("_found")))
+    kept = F.filter(F.col(tokens), lambda t: ~F.array_contains(F.coalesce("_found", F.array().cast("array<string>")), t))
+    return keyed.join(found, ["_key1", "_key2"], "left").withColumn(tokens, kept).drop("_key1", "_key2", "_found")

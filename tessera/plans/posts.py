@@ -9,7 +9,7 @@ from tessera.functions.patterns import COMPANY_TERMS
 from tessera.operators import posts as ps
 from tessera.operators import sentiment as sn
 from tessera.sources import archive as ar
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table
 
 USER_TYPE = ("struct<id_str:string,favourites_count:bigint,followers_count:bigint,"
@@ -329,7 +329,10 @@ def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = ps.dedupe_reposts(english_posts(spark, data_dir))
+    # Stored, as three steps read the posts and parsing the archive costs most.
+    posts = cut_lineage(english_posts(spark, data_dir).select(
+        "line_id", "file_path", "line_no", "text", "created_at", "retweet_count"), "english_posts")
+    kept = ps.dedupe_reposts(posts)
     return sn.label_sentiment(kept, _lexicon(spark, data_dir))
 
 

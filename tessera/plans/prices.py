@@ -12,6 +12,7 @@ from tessera.session import run_dir
 from tessera.sources import prices as pr
 from tessera.sources.archive import parse_posts
 from tessera.sources.tables import read_table
+from tessera.sources.text_files import read_json_archive
 
 INDEX_SYMBOL = "MKTX"
 PANEL_SYMBOLS = ["IBM", "MSFT", "NVDA", "SBUX", "YHOO", "MKTX"]
@@ -152,21 +153,19 @@ def _fit_rows(spark: SparkSession, model: str, fit: rg.OlsFit) -> list[tuple]:
     return [(model, t, float(c), fit.n) for t, c in zip(fit.terms, fit.coefficients)]
 
 
-def posts_price_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_prices_on_posts(spark: SparkSession, lines: DataFrame, closes: DataFrame, out: str) -> DataFrame:
     """Least squares of IBM's close on daily post features ('full') and on tf_ibm alone.
 
     Writes the corrupt archive lines, the per-post feature table and the
     daily model frame, then fits both models from the stored frame.
     """
-    out = out_dir or run_dir(spark, "posts_price_regression")
-    lines = read_table(spark, data_dir, "post_lines")
     parse_posts(lines).where(F.col("corrupt_record").isNotNull()).select(
         "line_id", "file_path", "line_no", "corrupt_record").write.mode("overwrite").parquet(
         f"{out}/corrupt_records")
     ps.post_features(ps.filter_posts(lines)).write.mode("overwrite").parquet(f"{out}/post_features")
     features = spark.read.parquet(f"{out}/post_features")
     daily = ps.daily_post_features(features)
-    frame = daily.join(pr.read_prices_wide(_closes(spark, data_dir)), "date").dropna()
+    frame = daily.join(pr.read_prices_wide(closes), "date").dropna()
     frame.write.mode("overwrite").parquet(f"{out}/model_frame")
     stored = spark.read.parquet(f"{out}/model_frame")
     rows = (_fit_rows(spark, "full", rg.fit_ols(stored, "close_ibm", FULL_MODEL))
@@ -174,6 +173,18 @@ def posts_price_regression(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.createDataFrame(rows, "model string, term string, coefficient double, n_days bigint")
 
 
+def posts_price_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Least squares of IBM's close on daily post features, from the stored tables."""
+    return fit_prices_on_posts(spark, read_table(spark, data_dir, "post_lines"), _closes(spark, data_dir),
+                               out_dir or run_dir(spark, "posts_price_regression"))
+
+
+def price_regression_from_files(spark: SparkSession, archive: str, prices: str, out_dir: str | None = None) -> DataFrame:
+    """The same regression from a folder of compressed JSON-lines files and a headed CSV of daily closes."""
+    return fit_prices_on_posts(spark, read_json_archive(spark, archive), pr.read_prices_csv(spark, prices),
+                               out_dir or run_dir(spark, "price_regression_from_files"))
+
+
 def mentions_price_regression(spark: SparkSession, data_dir: str, term: str = "ibm",
                               symbol: str = "IBM") -> DataFrame:
     """Least squares of the daily close on the daily count of posts mentioning the company."""

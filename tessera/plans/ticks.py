@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stats as st
 from tessera.operators import synthesis as sy
+from tessera.operators import tick_series as sr
 from tessera.operators import ticks as tk
 from tessera.operators import windows as wn
 from tessera.operators.numbering import number_in_file_order
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.sources import lines as ln
 from tessera.sources.index_files import read_row_index, write_row_index
 from tessera.sources.tables import read_table
+from tessera.sources.text_files import read_tick_folder
 
 CHUNK_SIZE = 10000
 CLASSIFIED_COLUMNS = ["tick_id", "symbol", "file_path", "line_no", "ts", "price", "units",
@@ -227,6 +229,34 @@ signal AS (SELECT chunk_id, price FROM scrubbed WHERE noise_reason IS NULL AND p
 {_normality_sql("chunk_id", "signal")}"""
 
 
+# Rows, noise rows and noise rows per reason of every count chunk.
+CHUNK_SUMMARY_SQL = f"""SELECT chunk_id, min(row_id) AS start_row, count(*) AS n_rows, count(noise_reason) AS n_noise,
+       count(*) FILTER (WHERE noise_reason = 'malformed') AS n_malformed,
+       count(*) FILTER (WHERE noise_reason = 'duplicate') AS n_duplicate,
+       count(*) FILTER (WHERE noise_reason = 'price_outlier') AS n_price_outlier,
+       count(*) FILTER (WHERE noise_reason = 'zero_volume') AS n_zero_volume
+FROM ({CHUNKED_SCRUB_SQL}) GROUP BY chunk_id"""
+
+_SIGNAL_TICKS_SQL = f"signal_ticks AS (SELECT * FROM ({SCRUBBED_TICKS_SQL}) WHERE noise_reason IS NULL)"
+
+# Open, high, low and close of the scrubbed ticks per symbol and day, with their volume.
+DAILY_BARS_SQL = f"""WITH {_SIGNAL_TICKS_SQL}, placed AS (
+  SELECT *, CAST(ts AS DATE) AS date, row_number() OVER day AS nth, count(*) OVER (PARTITION BY symbol, CAST(ts AS DATE)) AS n
+  FROM signal_ticks WHERE ts IS NOT NULL WINDOW day AS (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts, file_path, line_no, tick_id))
+SELECT symbol, date, max(price) FILTER (WHERE nth = 1) AS open, max(price) AS high, min(price) AS low,
+       max(price) FILTER (WHERE nth = n) AS close, count(*) AS n_ticks, sum(units) AS volume, sum(price * units) / sum(units) AS vwap
+FROM placed GROUP BY symbol, date"""
+
+# Parameters of the tick generator, from every gap between neighbours.
+TICK_MODEL_SQL = f"""WITH {_SIGNAL_TICKS_SQL}, gaps AS (
+  SELECT symbol, date_diff('microsecond', lag(ts) OVER (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts), ts) / 1000.0 AS ms
+  FROM signal_ticks WHERE ts IS NOT NULL),
+rates AS (SELECT symbol, count(ms) AS n_gaps, count(ms) / nullif(sum(ms), 0) AS gap_rate FROM gaps GROUP BY symbol)
+SELECT symbol, count(*) AS n, avg(ln(price)) AS log_mean, stddev_pop(ln(price)) AS log_sd, min(units) AS min_units,
+       max(units) AS max_units, coalesce(any_value(n_gaps), 0) AS n_gaps, any_value(gap_rate) AS gap_rate
+FROM signal_ticks LEFT JOIN rates USING (symbol) GROUP BY symbol"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_lines")
 
@@ -416,6 +446,40 @@ def rolling_normality(spark: SparkSession, data_dir: str, symbol: str = "QRX",
     return report.select("window_id", "n", "mean", "sd", "skew", "kurt", "jb", "normal_95")
 
 
+def chunk_scrub_summary(spark: SparkSession, data_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
+    """Per count chunk: its first row, rows, noise rows and the count of each noise reason."""
+    chunked = _chunked(spark, data_dir, size).select("row_id", "chunk_id", "noise_reason")
+    reason = F.col("noise_reason")
+    return chunked.groupBy("chunk_id").agg(
+        F.min("row_id").alias("start_row"), F.count(F.lit(1)).alias("n_rows"), F.count(reason).alias("n_noise"),
+        *(F.count_if(reason == r).alias(f"n_{r}") for r in tk.NOISE_REASONS))
+
+
+def scrub_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Scrub tick text files, one subfolder per symbol; every file line with its noise reason.
+
+    Writes ``noise_index`` and ``signal_index`` as CSV lines of file_path and line_no.
+    """
+    out = out_dir or run_dir(spark, "tick_folder_scrub")
+    tk.classify_ticks(read_tick_folder(spark, folder)).select(
+        "file_path", "line_no", "symbol", "ts", "price", "units", "noise_reason").write.mode("overwrite").parquet(f"{out}/classified")
+    stored = spark.read.parquet(f"{out}/classified")
+    for name, rows in (("noise_index", "noise_reason is not null"), ("signal_index", "noise_reason is null")):
+        stored.where(rows).select("file_path", "line_no").write.mode("overwrite").csv(f"{out}/{name}")
+    return stored
+
+
+def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low, close, volume and volume-weighted price of the scrubbed ticks."""
+    return sr.daily_bars(signal_ticks(spark, data_dir))
+
+
+def fit_tick_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, arrival rate, lognormal price and range of units of the scrubbed ticks."""
+    ticks = signal_ticks(spark, data_dir).select("symbol", "ts", "price", "units")
+    return sr.fit_tick_model(cut_lineage(ticks, "signal_ticks"))
+
+
 def signal_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed signal rows of the scrub, with their raw line."""
     classified = tk.classify_ticks(_lines(spark, data_dir))
