@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BYTE_VALUES, byte_table, word_hashes, word_spans
-from tessera.llm.tables import add_columns, text_bytes
+from tessera.llm.tables import add_columns, quoted, text_bytes
 
 WORD_BYTES = byte_table("[0-9A-Za-z]")
 LOWERED = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
@@ -234,5 +234,5 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, columns unchanged, that share no window with any benchmark item."""
-    marked = match_benchmark(docs.withColumn("matched_row", F.struct(*docs.columns)), benchmark, window)
+    marked = match_benchmark(docs.select("text", F.struct(*map(quoted, docs.columns)).alias("matched_row")), benchmark, window)
     return marked.filter("n_hit = 0").select("matched_row.*")

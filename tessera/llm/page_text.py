@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import add_columns, slices, stage
+from tessera.llm.tables import add_columns, quoted, slices, stage
 from tessera.operators.joins import broadcast_if_small
 
 # Comments, elements whose content is no text, tags, other marks, text.
@@ -342,9 +342,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
     read = pages.select(host.alias("host"), "html").filter("html is not null")
     wrappers = stage(infer_wrappers(read), "wrappers")
-    names = {"host": "_host", "shape": "_shape", "kinds": "_kinds"}
-    joined = pages.withColumn("_host", host).join(
-        broadcast_if_small(wrappers.withColumnsRenamed(names)), "_host", "left")
+    # By position, so that no column of the pages can be taken for one of the wrappers.
+    names = [f"c{i}" for i in range(len(pages.columns))]
+    html_column = names[pages.columns.index("html")]
+    joined = pages.select(*map(quoted, pages.columns), host).toDF(*names, "host").join(broadcast_if_small(wrappers), "host", "left")
 
     def start():
         known: dict[tuple, dict[int, int]] = {}
@@ -366,6 +367,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             least = min(kind[kind > 0], default=0)
             return "\n".join(blocks[i][1] for i in np.flatnonzero(kind == least)) if least else ""
 
-        return lambda batch: [pa.array(list(map(text_of, *(batch.column(c).to_pylist() for c in ("html", "_host", "_shape", "_kinds")))), pa.string())]
+        return lambda batch: [pa.array(list(map(text_of, *(batch.column(c).to_pylist() for c in (html_column, "host", "shape", "kinds")))), pa.string())]
 
-    return add_columns(joined, "main_text string", start).drop(*names.values())
+    return add_columns(joined, "main_text string", start).select(
+        *(F.col(n).alias(c) for n, c in zip(names, pages.columns) if c.lower() != "main_text"), "main_text")

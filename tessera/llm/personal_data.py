@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import byte_table, word_hashes, word_spans
@@ -33,6 +33,10 @@ DIGIT = re.compile("[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
 TERM = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 TERM_BYTES = byte_table("[0-9A-Za-z]")
+# A term needs this many documents together with an identifier to count as a sign of it.
+LEAST_TOGETHER = 3
+# Standard deviations by which a share seen in few documents may be overrated.
+DOUBT = 1.0
 # Entries of a frequency table that travels to the executors.
 MOST_FREQUENT = 1_000_000
 # Bits of a term's hash that the filter of revealing terms looks at.
@@ -134,13 +138,22 @@ class Frequencies:
         return np.where(self.items[at] == items, self.n[at], otherwise)
 
 
+def _least_share(hits: Column, n: Column) -> Column:
+    """Lower end of the confidence interval of a share of ``hits`` in ``n`` (Wilson's score interval)."""
+    p, z = hits / n, DOUBT
+    return (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
 def revealing_terms(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Hashes of the terms to hide, with their ``disclosure``.
 
     Disclosure is PMI(identifier; term) / information content of the
-    identifier, over documents: 1 where the term occurs only together with the
+    identifier, over documents: 1 where the term always comes with the
     identifier, 0 where both are independent.  The highest over all identifiers
-    counts.
+    counts.  A rare word that once stands beside an identifier says nothing
+    about it: a term must come with it in ``LEAST_TOGETHER`` documents, and the
+    share of its documents that hold the identifier is taken at the lower end of
+    its confidence interval.
     """
     texts = docs.select("text").filter("text is not null")
     documents = max(1, texts.count())
@@ -152,7 +165,7 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
         """Documents that a term can be in and still disclose enough of an identifier in ``used`` documents."""
         return (documents / used) ** (1 - threshold) * used * (1 + 1e-9)
 
-    sent = docs.sparkSession.sparkContext.broadcast((Frequencies(uses, 1), Frequencies(terms, most(1))))
+    sent = docs.sparkSession.sparkContext.broadcast((Frequencies(uses, LEAST_TOGETHER - 1), Frequencies(terms, most(LEAST_TOGETHER))))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Identifiers with the terms of their documents, without terms too frequent to disclose enough."""
@@ -166,14 +179,17 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
                     n = frequent.of(own, 0)
                     items = np.array(list(found), np.int64)
                     for item, used in zip(items, often_used.of(items, often_used.rest)):
+                        if used < LEAST_TOGETHER:
+                            continue
                         rare = own[n <= most(used)]
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), item)), pa.array(rare)], names=["identifier", "term"])
 
     together = (texts.mapInArrow(pair, "identifier bigint, term bigint").groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("together"))
+                .filter(F.col("together") >= LEAST_TOGETHER)
                 .join(uses.select(F.col("item").alias("identifier"), F.col("n").alias("uses")), "identifier")
                 .join(terms.select(F.col("item").alias("term"), "n"), "term"))
     content = F.log(F.lit(float(documents)) / F.col("uses"))
-    disclosure = F.when(content > 0, 1 + F.log(F.col("together") / F.col("n")) / F.nullif(content, F.lit(0.0)))
+    disclosure = F.when(content > 0, 1 + F.log(_least_share(F.col("together"), F.col("n"))) / F.nullif(content, F.lit(0.0)))
     return stage(together.withColumn("disclosure", disclosure).filter(F.col("disclosure") >= threshold)
                  .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing")
 
@@ -211,18 +227,22 @@ def sanitise(docs: DataFrame, generalise_from: float = 0.9, remove_from: float =
     Identifiers are replaced by their kind in brackets.  In all documents, terms
     disclosing at least ``generalise_from`` of an identifier become ``[TERM]``
     and those disclosing ``remove_from`` are cut out.  A null text has no spans
-    and stays null.
+    and stays null.  Columns with the names of the added ones are replaced.
     """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    whole = docs.toDF(*names)
+    text_column, doc_id = (names[docs.columns.index(c)] for c in ("text", "doc_id"))
     # Copies of a text under different ids get different keys, so that no key is crowded.
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(_terms_by_text(keyed, revealing_terms(docs, generalise_from)), "text_key", "left").drop("text_key")
+    keyed = whole.withColumns({"text_key": F.xxhash64(doc_id, text_column), "text": F.col(text_column)})
+    terms = _terms_by_text(keyed, revealing_terms(docs, generalise_from))
+    joined = keyed.drop("text").join(terms, "text_key", "left").drop("text_key")
 
     def start():
         span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
         def clean(batch: pa.RecordBatch) -> list:
             all_spans, texts = [], []
-            for text, terms in zip(batch.column("text").to_pylist(), batch.column("revealing_terms").to_pylist()):
+            for text, terms in zip(batch.column(text_column).to_pylist(), batch.column("revealing_terms").to_pylist()):
                 spans = find_identifiers(text or "")
                 removed = set()
                 if terms:
@@ -240,5 +260,7 @@ def sanitise(docs: DataFrame, generalise_from: float = 0.9, remove_from: float =
 
         return clean
 
-    return add_columns(joined, "personal_spans array<struct<kind: string, start: bigint, end: bigint>>, clean_text string",
-                       start).drop("revealing_terms")
+    added = "personal_spans array<struct<kind: string, start: bigint, end: bigint>>, clean_text string"
+    cleaned = add_columns(joined, added, start)
+    return cleaned.select(*(F.col(n).alias(c) for n, c in zip(names, docs.columns) if c.lower() not in ("personal_spans", "clean_text")),
+                          "personal_spans", "clean_text")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, local_roots
-from tessera.llm.tables import add_columns, stage
+from tessera.llm.tables import add_columns, quoted, stage
 
 HASH_SEED = 42
 # Buckets up to this size are compared pair by pair; larger ones meet at midpoints.
@@ -196,4 +196,4 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     """
     groups = group_near_duplicates(docs, shingle, distance)
     dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*map(quoted, docs.columns))

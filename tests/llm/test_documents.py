@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from tessera.llm.byte_pairs import Encoder, MergeList, decode_documents, decode_
 from tessera.llm.decontamination import match_benchmark, remove_contaminated
 from tessera.llm.language_id import identify_language, train
 from tessera.llm.passage_dedup import remove_repeated_passages
-from tessera.llm.personal_data import find_identifiers, sanitise
+from tessera.llm.personal_data import _term_hashes, find_identifiers, revealing_terms, sanitise
 from tessera.llm.queries import vocabulary_file
 from tessera.llm.simhash import covering_masks, group_near_duplicates, keep_one_of_each, link_fingerprints
 from tessera.llm.string_dedup import remove_repeated_strings, repeated_strings, share_prefix, suffix_order
@@ -237,14 +239,39 @@ def test_revealing_terms_are_hidden(spark):
 
 
 def test_revealing_terms_are_hidden_wherever_they_stand(spark):
-    # Made-up: a name far from an address, one that also stands without it, and one met a single time.
+    # Made-up: a name far from an address, which also stands without it, and one that stands beside an address a single time.
     rng = random.Random(8)
-    rows = [(i, f"Quuxly7 {sentence(rng, 20)} joe@example.com") for i in range(3)]
-    rows += [(3, "today QUUXLY7 was here"), (None, "quuxly7 again"), (4, f"ann@example.com {sentence(rng, 9)} Vimbor")]
-    rows += [(10 + i, f"today was here again {sentence(rng, 8)}") for i in range(1000)]
+    rows = [(100 + i, f"Quuxly7 {sentence(rng, 20)} joe@example.com") for i in range(12)]
+    rows += [(3, "today QUUXLY7 was here"), (None, "quuxly7 again"), (4, f"ann@example.com {sentence(rng, 9)} Vimbor"), (5, "Vimbor was here")]
+    rows += [(1000 + i, f"today was here again {sentence(rng, 8)}") for i in range(1000)]
     found = {r.doc_id: r.clean_text for r in sanitise(spark.createDataFrame(rows, DOCS)).collect()}
-    assert not any(name in text.lower() for text in found.values() for name in ("quuxly7", "vimbor"))
+    assert not any("quuxly7" in text.lower() for text in found.values())
     assert found[3] == "today [TERM] was here" and found[None] == "[TERM] again"
+    # One meeting is no evidence: the second name stays, and so do all other documents.
+    assert found[4] == rows[14][1].replace("ann@example.com", "[EMAIL]") and all(found[i] == text for i, text in rows[15:])
+
+
+def test_disclosures_match_a_direct_count(spark):
+    # Made-up: six people, each with an address and favourite words, some of which others use, too.
+    rng = random.Random(9)
+    texts = []
+    for i in range(900):
+        who = rng.randrange(6) if i % 3 == 0 else None
+        own = [f"w{rng.randrange(400)}" for _ in range(5)] + ([f"of{who}", f"some{who % 3}", f"p{who}@example.com"] if who is not None else [])
+        texts.append(" ".join(rng.sample([*own, f"some{i % 9}"], len(own) + 1)))
+    held = [(set(re.findall(r"p\d@example.com", t)), set(re.sub(r"\S+@\S+", "", t).split())) for t in texts]
+    uses, terms, together = (Counter(x) for x in ((i for f, _ in held for i in f), (t for _, ts in held for t in ts), ((i, t) for f, ts in held for i in f for t in ts)))
+    expected = {}
+    for (person, term), k in together.items():
+        n = terms[term]
+        low = (k / n + 1 / (2 * n) - math.sqrt(k / n * (1 - k / n) / n + 1 / (4 * n * n))) / (1 + 1 / n)
+        disclosure = 1 + math.log(low) / math.log(len(texts) / uses[person])
+        if k >= 3 and disclosure >= 0.6:
+            expected[term] = max(expected.get(term, 0), disclosure)
+    names = sorted(terms)
+    by_hash = dict(zip(_term_hashes([" ".join(names)])[0].tolist(), names))
+    found = {by_hash[r.term]: r.disclosure for r in revealing_terms(spark.createDataFrame(list(enumerate(texts)), DOCS), 0.6).collect()}
+    assert found == {t: pytest.approx(d) for t, d in expected.items()} and {f"of{i}" for i in range(6)} <= set(found)
 
 
 def test_votes_and_scores(spark):

@@ -10,13 +10,13 @@ import pytest
 from tessera.llm import page_text
 from tessera.llm.page_text import extract_text, fold, infer_wrappers, page_shape, read_blocks
 
-SCHEMA = "page_id int, url string, html string, Main_Text int"
+SCHEMA = "page_id int, url string, html string, Main_Text int, host int, kinds int"
 
 
 def texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
-    rows = [(i, url, html, i) for i, (url, html) in enumerate(pages)]
+    rows = [(i, url, html, i, i, i) for i, (url, html) in enumerate(pages)]
     found = extract_text(spark.createDataFrame(rows, SCHEMA).repartition(3))
-    assert found.columns == ["page_id", "url", "html", "main_text"]
+    assert found.columns == ["page_id", "url", "html", "host", "kinds", "main_text"]
     return [r.main_text for r in found.orderBy("page_id").collect()]
 
 

@@ -90,6 +90,18 @@ def test_documents_stay_when_no_language_is_known(spark):
     assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None)}
 
 
+def test_stages_leave_further_columns_alone(spark, small_dir):
+    names = ["score", "lang_pred", "text_key", "clean_text", "personal_spans", "revealing_terms", "c0", "fingerprint", "component_id", "n_hit", "items", "set_aside", "a.b"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").filter("doc_id < 60")
+    docs = docs.select(*(F.concat(F.lit(f"{n}-"), "doc_id").alias(n) for n in names), *docs.columns)
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        after = function(spark, docs, small_dir)
+        assert after.columns == docs.columns
+        docs = after.persist()
+    rows = docs.collect()
+    assert len(rows) > 30 and all(r[n] == f"{n}-{r.doc_id}" for r in rows for n in names)
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/documents.parquet")
     docs = before
