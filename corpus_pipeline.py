@@ -16,15 +16,28 @@ from tessera.llm.language_id import UNDETERMINED, identify_language, train
 from tessera.llm.personal_data import sanitise
 from tessera.llm.queries import vocabulary_file
 from tessera.llm.simhash import keep_one_of_each
-from tessera.llm.tables import stage
+from tessera.llm.tables import quoted, stage
 from tessera.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and all others in one struct, where no operator's column can replace them."""
+    others = [F.col(quoted(c)).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("none"), *others).alias("set_aside"))
+
+
+def put_back(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, in their order, after ``set_aside``."""
+    return changed.select(*(F.col(f"set_aside.c{i}").alias(c) if f"c{i}" in changed.schema["set_aside"].dataType.names else F.col(quoted(c))
+                            for i, c in enumerate(docs.columns)))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in any language; fill in a missing ``lang`` where one could be learned."""
     # Without any known language every text is undetermined, also one with letters.
-    found = identify_language(docs, train(docs)).filter((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
+    found = identify_language(set_aside(docs, "text", "lang"), train(docs)).filter(
+        (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+    return put_back(found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +52,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts and recount their characters."""
-    cleaned = sanitise(docs).withColumn("text", F.col("clean_text"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    cleaned = sanitise(set_aside(docs, "doc_id", "text", "n_chars")).withColumn("text", F.col("clean_text"))
+    return put_back(cleaned.withColumn("n_chars", F.length("text").cast("bigint")), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
