@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import add_columns, slices, stage
@@ -44,7 +44,7 @@ class LanguageModel:
         self.prior = np.log(seen / seen.sum()) if len(seen) else seen
         # One row of votes per feature; ``tables`` finds it by length and feature.
         self.tables: dict[int, dict[str, int]] = defaultdict(dict)
-        rows = np.full((len(features), len(self.languages)), SMOOTHING, np.float32)
+        rows = np.zeros((len(features), len(self.languages)), np.float32)
         used = 0
         for language, length, feature, count in features:
             row = self.tables[length].setdefault(feature, used)
@@ -53,7 +53,9 @@ class LanguageModel:
         self.logs = rows[:used]
         for table in self.tables.values():
             own = np.fromiter(table.values(), np.int64, len(table))
-            self.logs[own] = np.log(self.logs[own] / self.logs[own].sum(axis=0))
+            totals = np.maximum(self.logs[own].sum(axis=0, dtype=float), 1)
+            # What a language was not seen to use is equally unlikely in all, however little was read of it.
+            self.logs[own] = np.log(self.logs[own] / totals + SMOOTHING / totals.max())
 
     def votes(self, word: str) -> np.ndarray:
         known = self.tables.get(0, {}).get(word)
@@ -98,26 +100,30 @@ class Identifier:
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def train(labelled: DataFrame, sample_documents: int = 10_000, most_features: int = 200_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most about ``sample_documents`` documents.
+def train(labelled: DataFrame, sample_documents: int = 3_000, most_features: int = 60_000) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of at most about ``sample_documents`` documents of each language.
 
     The sample is chosen by a hash of the text.  Features met once are left out,
-    and the ``most_features`` most frequent are kept, so the model's size is
-    bounded too.  Rows with a null text or language teach nothing.
+    and the ``most_features`` most frequent of each language are kept, so the
+    model's size is bounded by the number of languages, and a rare language is
+    learned as well as a frequent one.  Rows with a null text or language teach
+    nothing.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    count = rows.count()
-    if count > sample_documents:
-        share = int(sample_documents / count * (1 << 30))
+    # One row per language.
+    priors = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shares = [x for lang, n in priors.items() if n > sample_documents
+              for x in (F.lit(lang), F.lit(int(sample_documents / n * (1 << 30))))]
+    if shares:
+        share = F.coalesce(F.create_map(*shares)[F.col("lang")], F.lit(1 << 30))
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words per language; the empty word counts documents."""
+        """Words per language."""
         for batch in slices(batches):
             words = Counter()
             for text, language in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 words.update(zip(repeat(language), WORD.findall(text.lower())))
-                words[language, ""] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in words]), pa.array([k[1] for k in words]), pa.array(words.values())], names=["lang", "word", "n"])
 
@@ -135,10 +141,10 @@ def train(labelled: DataFrame, sample_documents: int = 10_000, most_features: in
 
     words = stage(rows.mapInArrow(count_words, "lang string, word string, n bigint")
                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    counted = stage(words.filter("word != ''").mapInArrow(count_grams, "lang string, length bigint, feature string, n bigint")
+    counted = stage(words.mapInArrow(count_grams, "lang string, length bigint, feature string, n bigint")
                     .groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")), "language-features")
-    priors = {r.lang: r.n for r in words.filter("word = ''").collect()}
-    best = counted.filter("n > 1").orderBy(F.desc("n"), "length", "feature", "lang").limit(most_features)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "length", "feature"))
+    best = counted.filter("n > 1").withColumn("rank", rank).filter(F.col("rank") <= most_features)
     return LanguageModel([tuple(r) for r in best.select("lang", "length", "feature", "n").toLocalIterator()], priors)
 
 

@@ -221,6 +221,18 @@ PERSONAL = [
 ]
 
 
+def test_a_rare_language_is_learned_beside_frequent_ones(spark):
+    # Made-up languages of invented words; the third has one document in a thousand.
+    rng = random.Random(11)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randrange(3, 8))) for _ in range(300)] for lang, letters in (("aa", "abcdefg"), ("bb", "defghijk"), ("cc", "fghklmno"))}
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i in range(6000) for lang in [("aa", "bb")[i % 2] if i % 1000 else "cc"]]
+    model = train(spark.createDataFrame(rows, DOCS + ", lang string"), sample_documents=500, most_features=2000)
+    assert max(model.prior) - min(model.prior) > 5
+    tried = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i in range(300) for lang in [("aa", "bb", "cc")[i % 3]]]
+    found = {r.doc_id: r.lang_pred for r in identify_language(spark.createDataFrame(tried, DOCS + ", lang string").drop("lang"), model).collect()}
+    assert sum(found[i] == lang for i, _, lang in tried) >= 298
+
+
 @pytest.mark.parametrize("text, expected", PERSONAL)
 def test_identifiers(text, expected):
     kinds = ("email", "ip", "card", "phone")
