@@ -134,15 +134,15 @@ def parse_line_fields(df: DataFrame) -> DataFrame:
             .drop("_price", "_units"))
 
 
-def distinct_lines(stripped: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
+def distinct_lines(parsed: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """One stored row per distinct non-NULL (by..., line): its number of copies and its price.
 
     Counting is combined map-side, so a line repeated across a third of the
-    input collapses before the shuffle; the line is parsed once per distinct
-    text.  ``price`` is NULL on malformed lines.
+    input collapses before the shuffle.  ``price`` is NULL on malformed lines.
     """
-    counts = stripped.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(F.count(F.lit(1)).alias("copies"))
-    return cut_lineage(parse_line_fields(counts).select(*by, "line", "copies", "price"), "distinct_lines")
+    counts = parsed.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("price").alias("price"))
+    return cut_lineage(counts, "distinct_lines")
 
 
 def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -154,18 +154,18 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
     occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
     ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
 
-    Plan: rows are parsed in the scan.  One hash aggregation finds the distinct
-    lines and how often each occurs; it is stored and gives both the group
-    statistics and the lines that repeat.  First positions are looked up for
-    repeated lines only and joined back, by broadcast when small, so the other
-    rows are not shuffled again.
+    Plan: every row is parsed once and stored, as three steps read it and
+    parsing costs most.  One hash aggregation finds the distinct lines and how
+    often each occurs; it gives both the group statistics and the lines that
+    repeat.  First positions are looked up for repeated lines only and joined
+    back, by broadcast when small, so the other rows are not shuffled again.
     """
-    stripped = clean_lines(lines)
-    distinct = distinct_lines(stripped, by)
+    parsed = cut_lineage(parse_line_fields(clean_lines(lines)), "parsed_ticks")
+    distinct = distinct_lines(parsed, by)
     stats = distinct.where(F.col("price").isNotNull()).groupBy(*by).agg(
         F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
-    firsts = first_copies(stripped, distinct.where("copies > 1").select(*by, "line"), by)
-    return _judge(parse_line_fields(stripped).join(firsts, [*by, "line"], "left"), stats, k, by)
+    firsts = first_copies(parsed, distinct.where("copies > 1").select(*by, "line"), by)
+    return _judge(parsed.join(firsts, [*by, "line"], "left"), stats, k, by)
 
 
 def _judge(joined: DataFrame, stats: DataFrame, k: float, by: Sequence[str]) -> DataFrame:

@@ -343,17 +343,16 @@ def scrub_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                           "n_price_outlier", "n_zero_volume")
 
 
-def _numbered_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    numbered = ln.read_numbered_lines(lines).select("row_id", "tick_id")
-    classified = tk.classify_ticks(lines).select("tick_id", "noise_reason", "price")
-    return numbered.join(classified, "tick_id")
+def _numbered_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row number, tick_id, price and noise reason of every line, stored once."""
+    numbered = number_in_file_order(_lines(spark, data_dir), "file_path", "line_no", "tick_id")
+    return cut_lineage(tk.classify_ticks(numbered).select("row_id", "tick_id", "price", "noise_reason"), "numbered_scrub")
 
 
 def signal_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Row numbers of all signal lines, written as a text index and returned."""
     out = out_dir or run_dir(spark, "signal_index")
-    signal = _numbered_classified(spark, data_dir).where(F.col("noise_reason").isNull())
+    signal = _numbered_scrub(spark, data_dir).where(F.col("noise_reason").isNull())
     write_row_index(signal, out, "row_id")
     return signal.select("row_id", "tick_id")
 
@@ -361,13 +360,9 @@ def signal_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def exclude_noise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tick rows whose row number is absent from the stored noise index, with price."""
     out = out_dir or run_dir(spark, "noise_row_index")
-    both = _numbered_classified(spark, data_dir)
-    write_row_index(both.where(F.col("noise_reason").isNotNull()), out, "row_id")
-    noise = read_row_index(spark, out, "row_id")
-    lines = _lines(spark, data_dir)
-    rows = ln.read_numbered_lines(lines)
-    kept = tk.exclude_rows(rows, noise, "row_id")
-    return tk.parse_ticks(kept).select("row_id", "tick_id", "price")
+    rows = _numbered_scrub(spark, data_dir)
+    write_row_index(rows.where(F.col("noise_reason").isNotNull()), out, "row_id")
+    return tk.exclude_rows(rows, read_row_index(spark, out, "row_id"), "row_id").select("row_id", "tick_id", "price")
 
 
 def slice_rows(spark: SparkSession, data_dir: str, start: int = 1000, n: int = 500) -> DataFrame:
