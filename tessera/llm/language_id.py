@@ -100,7 +100,7 @@ class Identifier:
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def train(labelled: DataFrame, sample_documents: int = 3_000, most_features: int = 60_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_documents: int = 3_000, most_features: int = 50_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most about ``sample_documents`` documents of each language.
 
     The sample is chosen by a hash of the text.  Features met once are left out,
