@@ -154,6 +154,26 @@ def dedupe_reposts(posts: DataFrame) -> DataFrame:
     return joined.where(keep).drop("_first")
 
 
+def current_posts(lines: DataFrame) -> DataFrame:
+    """One row per post of the archive, without posts that were deleted.
+
+    A post delivered several times has the values of its last delivery in
+    archive order, and their number in ``n_deliveries``.  A delete notice removes
+    its post wherever it stands, even before the post.  Deliveries and notices
+    meet in one aggregation that is combined where the lines are read, so a post
+    delivered very often is no hot key.
+    """
+    records = parse_posts(lines).where(F.col("corrupt_record").isNull())
+    deleted = F.get_json_object("line", "$.delete.status.id_str")
+    delivery = F.struct("file_path", "line_no", "line_id", *(f"post.{c}" for c in ("created_at", "text", "lang", "favorite_count", "retweet_count")))
+    keyed = records.select(F.when(F.col("is_delete"), deleted).otherwise(F.col("post.id_str")).alias("status_id"),
+                           F.when(~F.col("is_delete"), delivery).alias("delivery"))
+    posts = keyed.where("status_id is not null").groupBy("status_id").agg(
+        F.max("delivery").alias("last"), F.count("delivery").alias("n_deliveries"), F.count(F.lit(1)).alias("n_records"))
+    kept = posts.where("n_deliveries = n_records").select("status_id", "last.*", "n_deliveries")
+    return post_dates(kept).select("status_id", "line_id", "date", "text", "lang", "favorite_count", "retweet_count", "n_deliveries")
+
+
 def clean_keep_entities(posts: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
     """Lower-cased white-space tokens without handles, hashtags and links.
 

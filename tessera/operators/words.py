@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize_words as token_expr
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.numbering import global_row_number
+from tessera.session import cut_lineage
 
 # Stop words held in the filter expression; a longer list is joined.
 INLINE_STOP_WORDS = 20_000
@@ -43,6 +45,24 @@ def rank_terms(counts: DataFrame, k: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("bigint"), "term", "n")
 
 
+def document_keywords(counts: DataFrame, k: int = 10, group: str = "language", doc: str = "doc_name") -> DataFrame:
+    """(doc, rank, term, n, n_docs, score): the ``k`` terms that best tell a document from the others in its group.
+
+    ``counts`` has one row per document and term (group, doc, term, n) and is read
+    several times, so it should be a stored table.  score = n * ln(documents of the
+    group / those with the term); terms that all documents have are left out, ties
+    go to the lower term.
+    """
+    # Stored as well: a frequent term is a hot key, and Spark splits only joins of plain scans.
+    with_term = broadcast_if_small(cut_lineage(counts.groupBy(group, "term").agg(F.count(F.lit(1)).alias("n_docs")), "term_documents"))
+    sizes = broadcast_if_small(counts.select(group, doc).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_all")))
+    score = F.round(F.col("n") * F.log(F.col("_all") / F.col("n_docs")), 9)
+    scored = counts.join(with_term, [group, "term"]).join(sizes, group).withColumn("score", score).where("score > 0")
+    # Each task keeps only its best k of a document before the shuffle.
+    best = Window.partitionBy(doc).orderBy(F.col("score").desc(), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(doc, "rank", "term", "n", "n_docs", "score")
+
+
 def merge_counts(tables: Sequence[DataFrame], keys: Sequence[str] = ("term",)) -> DataFrame:
     """Add up count tables made separately: n = total, n_tables = tables holding the key."""
     union = tables[0]

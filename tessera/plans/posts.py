@@ -11,6 +11,7 @@ from tessera.operators import sentiment as sn
 from tessera.sources import archive as ar
 from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table
+from tessera.sources.versions import publish_table
 
 USER_TYPE = ("struct<id_str:string,favourites_count:bigint,followers_count:bigint,"
              "friends_count:bigint,verified:boolean,follow_request_sent:boolean>")
@@ -128,6 +129,23 @@ SELECT c.day AS date, t.term, count(*) FILTER (WHERE contains(c.clean_text, t.te
 FROM cleaned c CROSS JOIN terms t WHERE c.datetime IS NOT NULL AND c.day IS NOT NULL
 GROUP BY c.day, t.term"""
 
+# Each post once with its last delivery, without posts that have a delete notice.
+CURRENT_POSTS_SQL = f"""WITH {_RECORDS_SQL},
+found AS (SELECT * FROM objects WHERE obj IS NOT NULL),
+notices AS (SELECT json_extract_string(obj, '$.delete.status.id_str') AS id FROM found WHERE list_contains(json_keys(obj), 'delete')),
+deliveries AS (
+  SELECT *, json_extract_string(obj, '$.id_str') AS status_id, json_extract_string(obj, '$.created_at') AS created_at
+  FROM found WHERE NOT list_contains(json_keys(obj), 'delete')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY file_path DESC, line_no DESC, line_id DESC) AS nth,
+         count(*) OVER (PARTITION BY status_id) AS n_deliveries
+  FROM deliveries WHERE status_id IS NOT NULL),
+{_DATED_SQL.replace("FROM english", "FROM ranked")}
+SELECT status_id, line_id, CASE WHEN datetime IS NOT NULL THEN day END AS date, json_extract_string(obj, '$.text') AS text,
+       json_extract_string(obj, '$.lang') AS lang, TRY_CAST(json_extract_string(obj, '$.favorite_count') AS BIGINT) AS favorite_count,
+       TRY_CAST(json_extract_string(obj, '$.retweet_count') AS BIGINT) AS retweet_count, n_deliveries
+FROM dated WHERE nth = 1 AND status_id NOT IN (SELECT id FROM notices WHERE id IS NOT NULL)"""
+
 # English posts left after dropping retweeted posts whose text appeared earlier.
 DEDUPED_POSTS_SQL = f"""WITH {_RECORDS_SQL},
 ranked AS (
@@ -234,7 +252,7 @@ def read_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "post_quarantine")
     records = ar.read_post_archive(_lines(spark, data_dir))
     (records.where(F.col("corrupt_record").isNotNull())
-     .select("line_id", "file_path", "corrupt_record").write.mode("overwrite").parquet(out))
+     .select("line_id", "file_path", "corrupt_record").write.parquet(out))
     return records
 
 
@@ -243,6 +261,16 @@ def list_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.list_archive_files(_lines(spark, data_dir))
 
 
+def current_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The archive as a clean table, one folder per day: each post once, deleted posts gone.
+
+    A rerun with the same ``table_dir`` puts a new version in place of the table;
+    readers of the version before are not disturbed.
+    """
+    posts = ps.current_posts(_lines(spark, data_dir))
+    return publish_table(posts, table_dir or run_dir(spark, "current_posts"), ["date"])
+
+
 def filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """English, non-deleted, well-formed posts."""
     return english_posts(spark, data_dir).select("line_id", "status_id")
@@ -286,7 +314,7 @@ def alnum_money_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat seventeen-column feature record of every English post, written as a table."""
     out = out_dir or run_dir(spark, "post_features")
-    ps.post_features(english_posts(spark, data_dir)).write.mode("overwrite").parquet(out)
+    ps.post_features(english_posts(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -160,13 +160,13 @@ def fit_prices_on_posts(spark: SparkSession, lines: DataFrame, closes: DataFrame
     daily model frame, then fits both models from the stored frame.
     """
     parse_posts(lines).where(F.col("corrupt_record").isNotNull()).select(
-        "line_id", "file_path", "line_no", "corrupt_record").write.mode("overwrite").parquet(
+        "line_id", "file_path", "line_no", "corrupt_record").write.parquet(
         f"{out}/corrupt_records")
-    ps.post_features(ps.filter_posts(lines)).write.mode("overwrite").parquet(f"{out}/post_features")
+    ps.post_features(ps.filter_posts(lines)).write.parquet(f"{out}/post_features")
     features = spark.read.parquet(f"{out}/post_features")
     daily = ps.daily_post_features(features)
     frame = daily.join(pr.read_prices_wide(closes), "date").dropna()
-    frame.write.mode("overwrite").parquet(f"{out}/model_frame")
+    frame.write.parquet(f"{out}/model_frame")
     stored = spark.read.parquet(f"{out}/model_frame")
     rows = (_fit_rows(spark, "full", rg.fit_ols(stored, "close_ibm", FULL_MODEL))
             + _fit_rows(spark, "tf_ibm", rg.fit_ols(stored, "close_ibm", ["tf_ibm"])))

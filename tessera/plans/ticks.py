@@ -2,7 +2,7 @@
 
 Each public function takes (spark, data_dir) and returns a DataFrame; the
 scrub job also writes its deliverables (classified table, noise and signal
-indexes, summary) under a job folder, overwriting an earlier run.
+indexes, summary) under a new job folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tessera.sources.tables import read_table
 from tessera.sources.text_files import read_tick_folder
 
 CHUNK_SIZE = 10000
+# Minutes between the sampled prices of intraday returns.
+RETURN_SPANS = (5, 30, 130)
 CLASSIFIED_COLUMNS = ["tick_id", "symbol", "file_path", "line_no", "ts", "price", "units",
                       "noise_reason"]
 
@@ -247,6 +249,29 @@ SELECT symbol, date, max(price) FILTER (WHERE nth = 1) AS open, max(price) AS hi
        max(price) FILTER (WHERE nth = n) AS close, count(*) AS n_ticks, sum(units) AS volume, sum(price * units) / sum(units) AS vwap
 FROM placed GROUP BY symbol, date"""
 
+# Shape of the returns between prices sampled every 5, 30 and 130 minutes from 09:30 to 16:00.
+INTRADAY_NORMALITY_SQL = f"""WITH {_SIGNAL_TICKS_SQL},
+placed AS (SELECT symbol, CAST(ts AS DATE) AS date, ts, row_number() OVER (ORDER BY ts, file_path, line_no, tick_id) AS nth, price
+           FROM signal_ticks WHERE ts IS NOT NULL),
+marks AS (
+  SELECT symbol, date, minutes, i, date + INTERVAL 570 MINUTE + to_minutes(i * minutes) AS mark
+  FROM (SELECT DISTINCT symbol, date FROM placed), (SELECT unnest([5, 30, 130]) AS minutes), (SELECT unnest(range(0, 79)) AS i)
+  WHERE i * minutes <= 390),
+sampled AS (
+  SELECT m.symbol, m.date, minutes, i, arg_max(p.price, p.nth) AS price
+  FROM marks m JOIN placed p ON p.symbol = m.symbol AND p.date = m.date AND p.ts <= m.mark GROUP BY ALL),
+rets AS (SELECT symbol, minutes, ln(price / lag(price) OVER (PARTITION BY symbol, date, minutes ORDER BY i)) AS ret FROM sampled),
+centre AS (
+  SELECT symbol, minutes, count(ret) AS n, avg(ret) AS mean, stddev_samp(ret) AS sd, min(ret) < max(ret) AS varies
+  FROM rets WHERE ret IS NOT NULL GROUP BY ALL),
+shaped AS (
+  SELECT symbol, minutes, n, mean, sd, CASE WHEN varies THEN avg(power(ret - mean, 3)) / power(sd, 3) END AS skew,
+         CASE WHEN varies THEN avg(power(ret - mean, 4)) / power(sd, 4) END AS kurt
+  FROM centre JOIN rets USING (symbol, minutes) WHERE ret IS NOT NULL GROUP BY symbol, minutes, n, mean, sd, varies),
+tested AS (SELECT *, n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4) AS jb FROM shaped)
+SELECT symbol, minutes, n, round(mean, 9) AS mean, round(sd, 9) AS sd, round(skew, 4) AS skew, round(kurt, 4) AS kurt,
+       round(jb, 4) AS jb, jb <= 5.99 AS normal_95 FROM tested"""
+
 # Parameters of the tick generator, from every gap between neighbours.
 TICK_MODEL_SQL = f"""WITH {_SIGNAL_TICKS_SQL}, gaps AS (
   SELECT symbol, date_diff('microsecond', lag(ts) OVER (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts), ts) / 1000.0 AS ms
@@ -274,12 +299,12 @@ def run_tick_scrub(spark: SparkSession, lines: DataFrame, out_dir: str, k: float
     classified table as written, so later steps do not recompute it.
     """
     classified = tk.classify_ticks(lines, k).select(*CLASSIFIED_COLUMNS)
-    classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
+    classified.write.parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
     noise = stored.where(F.col("noise_reason").isNotNull())
     write_row_index(noise, f"{out_dir}/noise_index", "tick_id")
     write_row_index(stored.where(F.col("noise_reason").isNull()), f"{out_dir}/signal_index", "tick_id")
-    tk.scrub_summary(stored).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    tk.scrub_summary(stored).write.parquet(f"{out_dir}/summary")
     return stored
 
 
@@ -457,10 +482,10 @@ def scrub_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """
     out = out_dir or run_dir(spark, "tick_folder_scrub")
     tk.classify_ticks(read_tick_folder(spark, folder)).select(
-        "file_path", "line_no", "symbol", "ts", "price", "units", "noise_reason").write.mode("overwrite").parquet(f"{out}/classified")
+        "file_path", "line_no", "symbol", "ts", "price", "units", "noise_reason").write.parquet(f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
     for name, rows in (("noise_index", "noise_reason is not null"), ("signal_index", "noise_reason is null")):
-        stored.where(rows).select("file_path", "line_no").write.mode("overwrite").csv(f"{out}/{name}")
+        stored.where(rows).select("file_path", "line_no").write.csv(f"{out}/{name}")
     return stored
 
 
@@ -475,6 +500,11 @@ def fit_tick_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.fit_tick_model(cut_lineage(ticks, "signal_ticks"))
 
 
+def intraday_return_normality(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = RETURN_SPANS) -> DataFrame:
+    """From which time span on do a symbol's returns within the day look normally distributed?"""
+    return sr.return_normality(sr.sampled_returns(signal_ticks(spark, data_dir), spans))
+
+
 def signal_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed signal rows of the scrub, with their raw line."""
     classified = tk.classify_ticks(_lines(spark, data_dir))
@@ -495,7 +525,7 @@ def write_lines_and_read_back(spark: SparkSession, rendered: DataFrame, out: str
      .repartitionByRange(n, "symbol", "ts", "tick_id")
      .sortWithinPartitions("symbol", "ts", "tick_id")
      .select("symbol", "line")
-     .write.mode("overwrite").partitionBy("symbol").text(out))
+     .write.partitionBy("symbol").text(out))
     back = spark.read.text(out).select("symbol", F.col("value").alias("line"))
     occurrence = F.row_number().over(Window.partitionBy("symbol", "line").orderBy(F.lit(1)))
     back = back.withColumn("_k", occurrence)
@@ -558,5 +588,5 @@ def tick_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     start = str(size["start"] or "2024-01-02 09:30:00")
     ticks = sy.generate_ticks(spark, int(size["n"]), start, seed)
     noisy = sy.render_lines(sy.inject_noise(sy.timestamp_text(ticks, None), seed))
-    noisy.select("line").write.mode("overwrite").text(out)
+    noisy.select("line").write.text(out)
     return noisy.select("tick_id", "ts", "line", "ts_injected", "price_injected", "units_injected")

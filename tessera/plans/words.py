@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words as wd
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.sources.tables import read_table
 
 
@@ -38,6 +38,17 @@ counts AS (SELECT term, count(*) AS n FROM terms GROUP BY term),
 ranked AS (SELECT row_number() OVER (ORDER BY n DESC, term) AS rank, term, n FROM counts)
 SELECT rank, term, n FROM ranked WHERE rank <= 100"""
 
+# The ten terms of each document that are most telling within its language.
+DOCUMENT_KEYWORDS_SQL = f"""WITH {_TOKENS_SQL},
+counts AS (SELECT split_part(doc_name, '/', 2) AS language, doc_name, term, count(*) AS n FROM terms GROUP BY ALL),
+sizes AS (SELECT language, count(DISTINCT doc_name) AS docs FROM counts GROUP BY language),
+scored AS (
+  SELECT *, count(*) OVER (PARTITION BY language, term) AS n_docs,
+         round(n * ln(docs / count(*) OVER (PARTITION BY language, term)), 9) AS score
+  FROM counts JOIN sizes USING (language)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, term) AS rank FROM scored WHERE score > 0)
+SELECT doc_name, rank, term, n, n_docs, score FROM ranked WHERE rank <= 10"""
+
 # Per-language count tables added up.
 MERGED_COUNTS_SQL = f"""WITH {_TOKENS_SQL},
 per_folder AS (
@@ -69,7 +80,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Corpus frequency of every term, ranked by falling count; written to a folder."""
     out = out_dir or run_dir(spark, "word_count")
     ranked = wd.rank_counts(wd.term_counts(_corpus(spark, data_dir)))
-    ranked.select("term", "n", "rank").write.mode("overwrite").parquet(out)
+    ranked.select("term", "n", "rank").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -78,6 +89,13 @@ def rank_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return wd.rank_terms(wd.term_counts(_corpus(spark, data_dir)), k)
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k terms that best tell each document from the others in its language."""
+    language = F.split_part("doc_name", F.lit("/"), F.lit(2))
+    counts = wd.term_counts(_corpus(spark, data_dir), by=["doc_name"]).withColumn("language", language)
+    return wd.document_keywords(cut_lineage(counts, "document_terms"), k)
+
+
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts made per language folder, then added up.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def write_row_index(df: DataFrame, path: str, col: str = "row_id") -> None:
-    """Overwrite ``path`` with the values of ``col``, one per line."""
-    df.select(F.col(col).cast("string").alias("value")).write.mode("overwrite").text(path)
+    """Write the values of ``col`` to the new folder ``path``, one per line; an existing folder is refused."""
+    df.select(F.col(col).cast("string").alias("value")).write.text(path)
 
 
 def read_row_index(spark: SparkSession, path: str, col: str = "row_id") -> DataFrame:

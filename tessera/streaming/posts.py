@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tessera.operators import posts as ps
 from tessera.sources.archive import parse_posts, visible_lines
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.common import file_stream, run_until_caught_up, write_batch
+from tessera.streaming.common import file_stream, read_log, run_until_caught_up, write_batch
 
 DAILY_COLUMNS = ["date", "n_tweets", *ps.COUNT_FEATURES]
-# Most distinct days one batch may touch; their list selects the day partitions to rebuild.
-MAX_DAYS_PER_BATCH = 100_000
+# Up to this many touched days are listed in the filter, which then reads their folders alone.
+LISTED_DAYS = 100_000
 
 
 def absorb_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -46,21 +46,20 @@ def _absorb(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     (features.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "batch_id").parquet(f"{state_dir}/posts"))
-    days = [r[0] for r in features.select("date").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
+    touched = features.select("date").distinct()
+    days = [r[0] for r in touched.limit(LISTED_DAYS + 1).collect()]
     if not days:
         return
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError(f"a batch touched more than {MAX_DAYS_PER_BATCH} days; use smaller batches")
-    stored = (spark.read.parquet(f"{state_dir}/posts").withColumn("date", F.col("date").cast("date"))
-              .where(F.col("date").isin(days)))
+    stored = spark.read.parquet(f"{state_dir}/posts").withColumn("date", F.col("date").cast("date"))
+    stored = stored.where(F.col("date").isin(days)) if len(days) <= LISTED_DAYS else stored.join(touched, "date", "left_semi")
     daily = ps.daily_post_features(stored)
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(f"{state_dir}/daily"))
 
 
 def stored_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The daily table as it stands."""
-    daily = spark.read.parquet(f"{state_dir}/daily")
+    """The daily table as it stands; empty while no English post has arrived."""
+    daily = read_log(spark, f"{state_dir}/daily", ", ".join(f"{c} {'date' if c == 'date' else 'bigint'}" for c in DAILY_COLUMNS))
     return daily.withColumn("date", F.col("date").cast("date")).select(*DAILY_COLUMNS)
 
 

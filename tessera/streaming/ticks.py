@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ticks as tk
 from tessera.sources.index_files import write_row_index
 from tessera.sources.tables import SCHEMAS
+from tessera.sources.versions import new_version, publish
 from tessera.streaming.common import file_stream, read_log, run_until_caught_up, write_batch
 
 PREPARED_SCHEMA = ("tick_id bigint, symbol string, file_path string, line_no bigint, line string, "
@@ -51,17 +52,19 @@ def tick_scrub_stream(spark: SparkSession, source_dir: str, state_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Scrub all tick files that have arrived under ``source_dir``; write the deliverables.
 
-    Writes ``classified``, ``noise_index``, ``signal_index`` and ``summary``
-    under ``state_dir`` once the available input is processed, and returns
-    the classified table.
+    Once the available input is processed, ``classified``, ``noise_index``,
+    ``signal_index`` and ``summary`` become the current version of the results
+    under ``state_dir/results``.  Returns the classified table.
     """
     stream = file_stream(spark, source_dir, SCHEMAS["tick_lines"], files_per_batch)
     run_until_caught_up(stream, state_dir, lambda b, i: absorb_batch(b, i, state_dir))
     classified = classify_seen(spark, state_dir).select(
         "tick_id", "symbol", "file_path", "line_no", "ts", "price", "units", "noise_reason")
-    classified.write.mode("overwrite").parquet(f"{state_dir}/classified")
-    stored = spark.read.parquet(f"{state_dir}/classified")
-    write_row_index(stored.where(F.col("noise_reason").isNotNull()), f"{state_dir}/noise_index", "tick_id")
-    write_row_index(stored.where(F.col("noise_reason").isNull()), f"{state_dir}/signal_index", "tick_id")
-    tk.scrub_summary(stored).write.mode("overwrite").parquet(f"{state_dir}/summary")
+    out = new_version(f"{state_dir}/results")
+    classified.write.parquet(f"{out}/classified")
+    stored = spark.read.parquet(f"{out}/classified")
+    write_row_index(stored.where(F.col("noise_reason").isNotNull()), f"{out}/noise_index", "tick_id")
+    write_row_index(stored.where(F.col("noise_reason").isNull()), f"{out}/signal_index", "tick_id")
+    tk.scrub_summary(stored).write.parquet(f"{out}/summary")
+    publish(spark, f"{state_dir}/results", out)
     return stored

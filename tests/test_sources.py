@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tessera.sources import archive as ar
 from tessera.sources import text_files as tfiles
 from tessera.sources.index_files import read_row_index, write_row_index
@@ -22,10 +25,11 @@ def test_prices_csv_round_trip(spark, scratch_dir):
 def test_row_index_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(i,) for i in (5, 1, 5, 3)], "row_id long")
     path = os.path.join(scratch_dir, "index")
+    write_row_index(df.limit(0), f"{path}-empty")
+    assert read_row_index(spark, f"{path}-empty").count() == 0
     write_row_index(df, path)
-    write_row_index(df.limit(0), path)  # a rerun overwrites
-    assert read_row_index(spark, path).count() == 0
-    write_row_index(df, path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):  # never replaces what is there
+        write_row_index(df.limit(0), path)
     assert sorted(r.row_id for r in read_row_index(spark, path).collect()) == [1, 3, 5, 5]
 
 
