@@ -183,19 +183,32 @@ def predict(weights: np.ndarray, owner: np.ndarray, bucket: np.ndarray, count: i
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def training_sample(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` distinct texts (key, text, annotation), up to nine tenths of them reviewed.
+
+    Texts are chosen by their hash and each enters once, so that copies neither
+    enlarge the sample nor weigh more.  Where copies were given different
+    classes, toxic goes before junk and junk before clean.
+    """
+    annotation = F.col("annotation") if "annotation" in docs.columns else F.lit(None).cast("string")
+    rows = docs.select(F.xxhash64("text").alias("key"), "text", F.when(annotation.isin(*CLASSES), annotation).alias("annotation")).filter("length(trim(text)) > 0")
+    reviewed = F.col("annotation").isNotNull()
+    known, others = rows.agg(*(F.approx_count_distinct(F.when(some, F.col("key"))) for some in (reviewed, ~reviewed))).first()
+    from_known = min(known, size * 9 // 10)
+    shares = [min(1.0, wanted / max(count, 1)) for wanted, count in ((from_known, known), (size - from_known, others))]
+    limit = F.when(reviewed, int(shares[0] * (1 << 30))).otherwise(int(shares[1] * (1 << 30)))
+    return (rows.filter(F.pmod("key", F.lit(1 << 30)) < limit)
+            .groupBy("key").agg(F.any_value("text").alias("text"), F.max("annotation").alias("annotation")))
+
+
 def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
-    """Learn from about ``sample_documents`` documents, chosen by a hash of their text.
+    """Learn from a sample of about ``sample_documents`` distinct texts.
 
     ``docs`` has ``text`` and may have ``annotation``, a reviewer's class name or
     null; the rules' accuracies are estimated with these classes given.  Only votes and hashed features of the
     sample, not its texts, come to the caller.
     """
-    annotation = F.col("annotation") if "annotation" in docs.columns else F.lit(None)
-    rows = docs.select("text", annotation.cast("string").alias("annotation")).filter("length(trim(text)) > 0")
-    count = rows.count()
-    if count > sample_documents:
-        share = int(sample_documents / count * (1 << 30))
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
+    rows = training_sample(docs, sample_documents)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -206,11 +219,12 @@ def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
                 annotated = [CLASSES.index(a) if a in CLASSES else NO_VOTE for a in named]
                 votes = np.column_stack([rule_votes(evidence), annotated])
                 buckets = np.split(bucket.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
-                yield pa.RecordBatch.from_arrays([pa.array(votes.tolist(), pa.list_(pa.int64())), pa.array(buckets, pa.list_(pa.int32()))],
-                                                 names=["votes", "buckets"])
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(done, len(texts)), pa.array(votes.tolist(), pa.list_(pa.int64())),
+                                                  pa.array(buckets, pa.list_(pa.int32()))], names=["key", "votes", "buckets"])
                 done += len(texts)
 
-    sample = rows.mapInArrow(vote, "votes array<bigint>, buckets array<int>").toArrow()
+    # In a fixed order, so that training gives the same weights each time.
+    sample = rows.mapInArrow(vote, "key bigint, votes array<bigint>, buckets array<int>").toArrow().sort_by("key")
     if not sample.num_rows:
         return np.zeros((len(CLASSES), BUCKETS), np.float32)
     votes = np.array(sample["votes"].to_pylist())
