@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BYTE_VALUES, WORDS_AT_ONCE, SpanHasher, byte_table, word_spans
-from tessera.llm.tables import add_columns, slices, text_bytes
+from tessera.llm.tables import add_columns, slices, stage, text_bytes
 
 CLASSES = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC = range(3)
@@ -183,32 +183,38 @@ def predict(weights: np.ndarray, owner: np.ndarray, bucket: np.ndarray, count: i
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def training_sample(docs: DataFrame, size: int) -> DataFrame:
+def training_sample(docs: DataFrame, reviews: DataFrame | None, size: int) -> DataFrame:
     """About ``size`` distinct texts (key, text, annotation), up to nine tenths of them reviewed.
 
     Texts are chosen by their hash and each enters once, so that copies neither
     enlarge the sample nor weigh more.  Where copies were given different
-    classes, toxic goes before junk and junk before clean.
+    classes, toxic goes before junk and junk before clean.  Only ids and hashes
+    are shuffled for the choice; documents without an id are not chosen.
     """
-    annotation = F.col("annotation") if "annotation" in docs.columns else F.lit(None).cast("string")
-    rows = docs.select(F.xxhash64("text").alias("key"), "text", F.when(annotation.isin(*CLASSES), annotation).alias("annotation")).filter("length(trim(text)) > 0")
-    reviewed = F.col("annotation").isNotNull()
-    known, others = rows.agg(*(F.approx_count_distinct(F.when(some, F.col("key"))) for some in (reviewed, ~reviewed))).first()
+    key = F.xxhash64("text").alias("key")
+    keys = docs.filter("length(trim(text)) > 0").select("doc_id", key)
+    if reviews is None:
+        keys = keys.withColumn("annotation", F.lit(None).cast("string"))
+    else:
+        keys = keys.join(reviews.filter(F.col("annotation").isin(*CLASSES)).select("doc_id", "annotation"), "doc_id", "left")
+    texts = stage(keys.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("annotation").alias("annotation")), "distinct-texts")
+    known, count = texts.agg(F.count("annotation"), F.count("key")).first()
     from_known = min(known, size * 9 // 10)
-    shares = [min(1.0, wanted / max(count, 1)) for wanted, count in ((from_known, known), (size - from_known, others))]
-    limit = F.when(reviewed, int(shares[0] * (1 << 30))).otherwise(int(shares[1] * (1 << 30)))
-    return (rows.filter(F.pmod("key", F.lit(1 << 30)) < limit)
-            .groupBy("key").agg(F.any_value("text").alias("text"), F.max("annotation").alias("annotation")))
+    shares = [min(1.0, wanted / max(some, 1)) for wanted, some in ((from_known, known), (size - from_known, count - known))]
+    limit = F.when(F.col("annotation").isNotNull(), int(shares[0] * (1 << 30))).otherwise(int(shares[1] * (1 << 30)))
+    # About ``size`` rows, whatever the number of documents.
+    chosen = F.broadcast(texts.filter(F.pmod("key", F.lit(1 << 30)) < limit))
+    return docs.select("doc_id", "text", key).join(chosen, ["doc_id", "key"]).select("key", "text", "annotation").dropDuplicates(["key"])
 
 
-def train_scorer(docs: DataFrame, sample_documents: int = 10_000) -> np.ndarray:
+def train_scorer(docs: DataFrame, reviews: DataFrame | None = None, sample_documents: int = 10_000) -> np.ndarray:
     """Learn from a sample of about ``sample_documents`` distinct texts.
 
-    ``docs`` has ``text`` and may have ``annotation``, a reviewer's class name or
-    null; the rules' accuracies are estimated with these classes given.  Only votes and hashed features of the
-    sample, not its texts, come to the caller.
+    ``docs`` has ``doc_id`` and ``text``; ``reviews`` may give ``annotation``, a
+    reviewer's class name, for some ``doc_id``.  The rules' accuracies are estimated with these classes given.  Only
+    votes and hashed features of the sample, not its texts, come to the caller.
     """
-    rows = training_sample(docs, sample_documents)
+    rows = training_sample(docs, reviews, sample_documents)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

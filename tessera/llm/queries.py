@@ -137,5 +137,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     annotation = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
     docs = documents(spark, data_dir)
-    annotated = docs.join(labels.select("doc_id", annotation.alias("annotation")).dropDuplicates(["doc_id"]), "doc_id", "left")
-    return score_quality(docs, train_scorer(annotated)).select("doc_id", "quality", "kind", "kept")
+    reviews = labels.select("doc_id", annotation.alias("annotation"))
+    return score_quality(docs, train_scorer(docs, reviews)).select("doc_id", "quality", "kind", "kept")

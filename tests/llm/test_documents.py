@@ -320,10 +320,10 @@ def test_vocabulary_is_outside_the_repository():
 
 def test_copies_do_not_enlarge_the_training_sample(spark):
     # Made-up reviews: one text fills most of the table, and few texts are reviewed.
-    rows = [("the same text", "clean" if i % 2 else "junk") for i in range(3000)] + [(f"text {i}", "toxic" if i < 40 else None) for i in range(2000)]
-    docs = spark.createDataFrame(rows + [(None, "clean"), ("  ", None)], "text string, annotation string")
-    sample = quality.training_sample(docs, 300).collect()
+    rows = [(i, "the same text", "clean" if i % 2 else "junk") for i in range(3000)] + [(3000 + i, f"text {i}", "toxic" if i < 40 else None) for i in range(2000)]
+    docs = spark.createDataFrame(rows + [(6000, None, "clean"), (6001, "  ", None), (3000, "text 0", "toxic")], f"{DOCS}, annotation string")
+    sample = quality.training_sample(docs.drop("annotation"), docs.select("doc_id", "annotation"), 300).collect()
     assert len({r.text for r in sample}) == len(sample) and 200 < len(sample) < 400
     reviewed = {r.text: r.annotation for r in sample if r.annotation}
-    assert len(reviewed) >= 38 and reviewed.get("the same text", "junk") == "junk"
-    assert quality.training_sample(docs.drop("annotation"), 10_000).count() == 2001
+    assert len(reviewed) == 41 and reviewed["the same text"] == "junk"
+    assert quality.training_sample(docs, None, 10_000).count() == 2001
