@@ -47,29 +47,16 @@ def flag_zero_volume(ticks: DataFrame) -> DataFrame:
         "zero_volume", F.coalesce((F.col("price") > 0) & (F.col("units") == 0), F.lit(False)))
 
 
-def first_occurrences(lines: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One row per distinct (by..., line) with the position of its first copy.
-
-    Aggregated map-side first, so a line repeated across a third of the input
-    collapses before the shuffle.
-    """
-    pos = F.struct("file_path", "line_no", "tick_id")
-    aggs = [F.min(pos).alias("_first")]
-    if "price" in lines.columns:
-        aggs.append(F.any_value("price").alias("_price"))
-    return lines.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(*aggs)
-
-
 def first_copies(lines: DataFrame, repeated: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """The position ``_first`` of the first copy of every (by..., line) in ``repeated``.
 
-    Only rows of repeated lines are looked at.  ``repeated`` is a stored table,
-    so adaptive execution can split the join where one line has very many
-    copies.  The result holds one row per repeated line and is broadcast when
-    small, so that joining it to all rows moves none of them.
+    Only rows of repeated lines are looked at.  ``repeated`` is a stored table
+    with one row per repeated line, and so is the result; both are broadcast when
+    small, so that joining them to all rows moves none of them.  Otherwise
+    adaptive execution can split the join where one line has very many copies.
     """
     pos = F.struct("file_path", "line_no", "tick_id")
-    copies = lines.select(*by, "line", "file_path", "line_no", "tick_id").join(repeated, [*by, "line"])
+    copies = lines.select(*by, "line", "file_path", "line_no", "tick_id").join(broadcast_if_small(repeated), [*by, "line"])
     return broadcast_if_small(cut_lineage(copies.groupBy(*by, "line").agg(F.min(pos).alias("_first")), "first_copies"))
 
 
@@ -90,12 +77,6 @@ def flag_duplicates(lines: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFr
             .drop("_first"))
 
 
-def sigma_stats(firsts: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Mean and population sd of price per group over first occurrences."""
-    return (firsts.groupBy(*by)
-            .agg(F.avg("_price").alias("_mean"), F.stddev_pop("_price").alias("_sd")))
-
-
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Row-local work of the scrub: strip one CR, flag malformed lines, parse fields.
 
@@ -104,18 +85,6 @@ def prepare_lines(lines: DataFrame) -> DataFrame:
     return parse_line_fields(clean_lines(lines))
 
 
-def judge_lines(prepared: DataFrame, firsts: DataFrame, stats: DataFrame, k: float = 3.0,
-                by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Give prepared lines their ``noise_reason`` from first positions and group statistics.
-
-    ``firsts`` has (by..., line, _first) for well-formed lines and ``stats``
-    (by..., _mean, _sd).  Adds ``duplicate``, ``z``, ``outlier`` and
-    ``noise_reason``.
-    """
-    joined = prepared.join(firsts.select(*by, "line", "_first"), [*by, "line"], "left")
-    return _judge(joined, stats, k, by)
-
-
 def parse_line_fields(df: DataFrame) -> DataFrame:
     """Add ``ts``, ``malformed``, ``price`` and ``units`` from an already stripped ``line``.
 
@@ -135,14 +104,15 @@ def parse_line_fields(df: DataFrame) -> DataFrame:
 
 
 def distinct_lines(parsed: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One stored row per distinct non-NULL (by..., line): its number of copies and its price.
+    """One stored row per distinct non-NULL (by..., line): its price, and the line itself where it repeats.
 
     Counting is combined map-side, so a line repeated across a third of the
-    input collapses before the shuffle.  ``price`` is NULL on malformed lines.
+    input collapses before the shuffle.  ``price`` is NULL on malformed lines,
+    ``repeated`` on lines that occur once, whose text no later step needs.
     """
     counts = parsed.where(F.col("line").isNotNull()).groupBy(*by, "line").agg(
         F.count(F.lit(1)).alias("copies"), F.max("price").alias("price"))
-    return cut_lineage(counts, "distinct_lines")
+    return cut_lineage(counts.select(*by, "price", F.when(F.col("copies") > 1, F.col("line")).alias("repeated")), "distinct_lines")
 
 
 def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -154,17 +124,24 @@ def classify_ticks(lines: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbo
     occurrences, zero-volume lines included); ``zero_volume``.  ``price`` and
     ``units`` are NULL on malformed lines.  Adds ``z`` (NULL where undefined).
 
-    Plan: every row is parsed once and stored, as three steps read it and
-    parsing costs most.  One hash aggregation finds the distinct lines and how
-    often each occurs; it gives both the group statistics and the lines that
-    repeat.  First positions are looked up for repeated lines only and joined
-    back, by broadcast when small, so the other rows are not shuffled again.
+    Every row is parsed once and stored, as three steps read it and parsing
+    costs most.
+    """
+    return classify_parsed(cut_lineage(prepare_lines(lines), "parsed_ticks"), k, by)
+
+
+def classify_parsed(parsed: DataFrame, k: float = 3.0, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """``classify_ticks`` for a stored table of ``prepare_lines``.
+
+    One hash aggregation finds the distinct lines and how often each occurs; it
+    gives both the group statistics and the lines that repeat.  First positions
+    are looked up for repeated lines only and joined back, by broadcast when
+    small, so the other rows are not shuffled again.
     """
-    parsed = cut_lineage(parse_line_fields(clean_lines(lines)), "parsed_ticks")
     distinct = distinct_lines(parsed, by)
     stats = distinct.where(F.col("price").isNotNull()).groupBy(*by).agg(
         F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
-    firsts = first_copies(parsed, distinct.where("copies > 1").select(*by, "line"), by)
+    firsts = first_copies(parsed, distinct.where("repeated is not null").select(*by, F.col("repeated").alias("line")), by)
     return _judge(parsed.join(firsts, [*by, "line"], "left"), stats, k, by)
 
 

@@ -1,12 +1,10 @@
 """Tick scrubbing over files as they arrive, with repeat and outlier rules kept global.
 
 A line's malformed flag and parsed fields depend only on the line, so each
-batch stores its prepared lines once.  The repeat rule needs the lowest
-position of each distinct (symbol, line), and the outlier rule the mean
-and sd over those distinct lines; both follow from a log of per-batch first
-positions, which merges by taking the minimum.  The final classification
-therefore equals a scrub of the whole table, whatever the arrival order or
-batch sizes.
+batch stores its prepared lines once.  Repeats and outliers depend on all lines
+seen; they are judged on the stored lines when the available input has arrived.
+The final classification therefore equals a scrub of the whole table, whatever
+the arrival order or batch sizes.
 """
 
 from __future__ import annotations
@@ -22,30 +20,17 @@ from tessera.streaming.common import file_stream, read_log, run_until_caught_up,
 
 PREPARED_SCHEMA = ("tick_id bigint, symbol string, file_path string, line_no bigint, line string, "
                    "malformed boolean, ts timestamp_ntz, price double, units double")
-FIRSTS_SCHEMA = ("symbol string, line string, "
-                 "_first struct<file_path: string, line_no: bigint, tick_id: bigint>, _price double")
 
 
 def absorb_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Store a batch's prepared lines and the first positions of its distinct lines.
-
-    The first positions are read from the stored lines, so the batch itself
-    is scanned once.
-    """
+    """Store a batch's prepared lines."""
     prepared = tk.prepare_lines(batch).select(*[c.split()[0] for c in PREPARED_SCHEMA.split(", ")])
     write_batch(prepared, f"{state_dir}/lines", batch_id)
-    stored = batch.sparkSession.read.parquet(f"{state_dir}/lines/batch_id={batch_id}")
-    firsts = tk.first_occurrences(stored.where(~F.col("malformed")))
-    write_batch(firsts, f"{state_dir}/firsts", batch_id)
 
 
 def classify_seen(spark: SparkSession, state_dir: str, k: float = 3.0) -> DataFrame:
     """Classification of every line stored so far."""
-    lines = read_log(spark, f"{state_dir}/lines", PREPARED_SCHEMA).drop("batch_id")
-    log = read_log(spark, f"{state_dir}/firsts", FIRSTS_SCHEMA)
-    firsts = log.groupBy("symbol", "line").agg(F.min("_first").alias("_first"),
-                                                F.any_value("_price").alias("_price"))
-    return tk.judge_lines(lines, firsts, tk.sigma_stats(firsts), k)
+    return tk.classify_parsed(read_log(spark, f"{state_dir}/lines", PREPARED_SCHEMA).drop("batch_id"), k)
 
 
 def tick_scrub_stream(spark: SparkSession, source_dir: str, state_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,10 @@ def test_late_post_updates_its_own_day(spark, scratch_dir):
     assert (rows[0].n_tweets, rows[0].tf_ibm, rows[0].n_exclamations, rows[0].n_questions) == (2, 3, 2, 1)
     quarantined = spark.read.parquet(f"{state}/quarantine").where(F.col("corrupt_record").isNotNull())
     assert quarantined.count() == 1
+
+
+def test_each_line_is_stored_once_while_files_arrive(spark, scratch_dir):
+    rows = [tick(i, "S", "feed/S/1.txt", i, f"20240102:09:30:{i:02d}.000000,100.00,5") for i in range(1, 6)]
+    add_file(spark, rows, SCHEMAS["tick_lines"], f"{scratch_dir}/src", "f1")
+    tick_scrub_stream(spark, f"{scratch_dir}/src", f"{scratch_dir}/state")
+    assert {p.name for p in Path(scratch_dir, "state").iterdir()} == {"checkpoint", "lines", "results"}
