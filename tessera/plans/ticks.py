@@ -549,9 +549,9 @@ def inject_and_rescrub(ticks: DataFrame, seed: int = 0, p: float = sy.NOISE_P) -
     units.  Returns the rows with truth flags and the new noise_reason.
     """
     noisy = sy.render_lines(sy.inject_noise(ticks, seed, p))
-    rescrubbed = tk.classify_ticks(noisy.select("tick_id", "symbol", "file_path", "line_no", "line"))
-    truth = noisy.select("tick_id", "ts_injected", "price_injected", "units_injected")
-    return rescrubbed.select("tick_id", "noise_reason").join(truth, "tick_id")
+    truth = ["ts_injected", "price_injected", "units_injected"]
+    rescrubbed = tk.classify_ticks(noisy.select("tick_id", "symbol", "file_path", "line_no", "line", *truth))
+    return rescrubbed.select("tick_id", "noise_reason", *truth)
 
 
 def recovery_scores(judged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import functions as F
 
 from tessera.operators import ticks as tk
+from tessera.plans.ticks import inject_and_rescrub
 
 SCHEMA = "tick_id bigint, symbol string, file_path string, line_no bigint, line string"
 
@@ -126,3 +127,15 @@ def test_parse_fields(spark):
     assert got[1][0] is None and got[1][1] == 100.5
     assert str(got[2][0]) == "2024-02-29 23:59:59.123456" and got[2][2] == 2.5
     assert got[3][1] is None
+
+
+def test_injected_noise_is_judged_without_a_join_on_the_rows(spark):
+    # Made-up ticks.
+    ticks = spark.range(1, 200).selectExpr("id as tick_id", "'S' as symbol", "'f' as file_path", "id as line_no",
+                                           "date_format(timestamp_micros(1704187800000000 + id * 1000), 'yyyyMMdd:HH:mm:ss.SSSSSS') as ts_text",
+                                           "100D + id % 7 as price", "5D as units")
+    judged = inject_and_rescrub(ticks, p=0.3)
+    assert not re.search(r"Join \w+, \(tick_id", judged._jdf.queryExecution().optimizedPlan().toString())
+    rows = judged.collect()
+    assert len(rows) == 199 and any(r.ts_injected for r in rows)
+    assert all(r.noise_reason == "malformed" for r in rows if r.ts_injected)
