@@ -512,8 +512,12 @@ def signal_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         "tick_id", "symbol", "file_path", "line_no", "ts", "price", "units", "line")
 
 
-def write_lines_and_read_back(spark: SparkSession, rendered: DataFrame, out: str) -> DataFrame:
-    """Write ``line`` as headerless text under ``out/symbol=SYM/`` and read it back.
+def _rendered(ticks: DataFrame) -> DataFrame:
+    return sy.render_lines(sy.timestamp_text(ticks, None))
+
+
+def write_lines_and_read_back(spark: SparkSession, ticks: DataFrame, out: str) -> DataFrame:
+    """Write ``ticks`` (tick_id, symbol, ts, price, units) as headerless text under ``out/symbol=SYM/`` and read it back.
 
     Files hold time-ordered lines of one symbol; a hot symbol is range-split
     over several files.  The lines read back are matched to their rows by
@@ -521,25 +525,26 @@ def write_lines_and_read_back(spark: SparkSession, rendered: DataFrame, out: str
     share them in any order and every row gets exactly one line.
     """
     n = spark.sparkContext.defaultParallelism
-    (rendered.select("symbol", "ts", "tick_id", "line")
-     .repartitionByRange(n, "symbol", "ts", "tick_id")
-     .sortWithinPartitions("symbol", "ts", "tick_id")
-     .select("symbol", "line")
+    ticks = ticks.select("symbol", "ts", "tick_id", "price", "units")
+    in_order = ticks.repartitionByRange(n, "symbol", "ts", "tick_id").sortWithinPartitions("symbol", "ts", "tick_id")
+    (_rendered(in_order).select("symbol", "line")
      .write.partitionBy("symbol").text(out))
     back = spark.read.text(out).select("symbol", F.col("value").alias("line"))
     occurrence = F.row_number().over(Window.partitionBy("symbol", "line").orderBy(F.lit(1)))
     back = back.withColumn("_k", occurrence)
-    ours = rendered.withColumn("_k", F.row_number().over(
+    ours = _rendered(ticks).select("tick_id", "symbol", "line").withColumn("_n", F.row_number().over(
         Window.partitionBy("symbol", "line").orderBy("tick_id")))
-    return ours.select("tick_id", "symbol", "line", "_k").join(back, ["symbol", "line", "_k"]).drop("_k")
+    # Compared by their difference, the occurrences are no join key: both sides are already dealt by symbol and line.
+    return (ours.alias("ours").join(back.alias("back"), (F.col("ours.symbol") == F.col("back.symbol"))
+                                    & (F.col("ours.line") == F.col("back.line")) & (F.col("_n") - F.col("_k") == 0))
+            .select("tick_id", "back.symbol", "back.line"))
 
 
 def write_tick_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Signal ticks with a timestamp, written back as tick text lines and read back."""
     out = out_dir or run_dir(spark, "tick_lines_text")
     rows = signal_ticks(spark, data_dir).where(F.col("ts").isNotNull())
-    rendered = sy.render_lines(sy.timestamp_text(rows.drop("line"), None))
-    return write_lines_and_read_back(spark, rendered, out).select("tick_id", "line")
+    return write_lines_and_read_back(spark, rows, out).select("tick_id", "line")
 
 
 def inject_and_rescrub(ticks: DataFrame, seed: int = 0, p: float = sy.NOISE_P) -> DataFrame:

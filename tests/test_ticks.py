@@ -9,7 +9,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import functions as F
 
 from tessera.operators import ticks as tk
-from tessera.plans.ticks import inject_and_rescrub
+from tessera.plans.ticks import inject_and_rescrub, write_lines_and_read_back
 
 SCHEMA = "tick_id bigint, symbol string, file_path string, line_no bigint, line string"
 
@@ -139,3 +139,13 @@ def test_injected_noise_is_judged_without_a_join_on_the_rows(spark):
     rows = judged.collect()
     assert len(rows) == 199 and any(r.ts_injected for r in rows)
     assert all(r.noise_reason == "malformed" for r in rows if r.ts_injected)
+
+
+def test_written_lines_are_matched_with_one_shuffle_a_side(spark, scratch_dir):
+    # Made-up ticks; the first two are written as the same line.
+    ticks = spark.createDataFrame([(1, "S", "2024-01-02 09:30:00", 100.5, 5.0), (2, "S", "2024-01-02 09:30:00", 100.5, 5.0), (3, "T", "2024-01-02 09:30:01", 7.0, 2.5)],
+                                  "tick_id long, symbol string, ts string, price double, units double").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    back = write_lines_and_read_back(spark, ticks, f"{scratch_dir}/lines")
+    assert back._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    same = "20240102:09:30:00.000000,100.50,5"
+    assert sorted((r.tick_id, r.line) for r in back.collect()) == [(1, same), (2, same), (3, "20240102:09:30:01.000000,7.00,2.5")]
