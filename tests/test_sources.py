@@ -79,3 +79,26 @@ def test_text_lines_keep_file_positions(spark, scratch_dir):
     assert sorted(by_file["b.json.bz2"]) == [(i, f'{{"n": {i}}}') for i in range(1, 6)]
     archive = tfiles.read_json_archive(spark, os.path.join(scratch_dir, "archive")).collect()
     assert sorted((r.line_id, r.line_no) for r in archive) == [(i, i) for i in range(1, 6)]
+
+
+def test_archive_lines_are_numbered_over_files_and_splits(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "numbered")
+    for name, lines in (("2024/b.json", 30), ("2024/a.json", 25), ("2023/c.json", 1)):
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as f:
+            f.writelines(f'{{"n": "{name} {i}"}}\n' for i in range(1, lines + 1))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        got = tfiles.read_json_archive(spark, root, "*.json").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [(name, i) for name, n in (("2023/c.json", 1), ("2024/a.json", 25), ("2024/b.json", 30)) for i in range(1, n + 1)]
+    assert sorted((r.line_id, r.line_no, json.loads(r.line)["n"]) for r in got) == [
+        (at, i, f"{name} {i}") for at, (name, i) in enumerate(want, 1)]
+
+
+def test_archive_lines_are_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([(1, "a.json", 1, '{"lang": "en"}')], "line_id long, file_path string, line_no long, line string")
+    ar.parse_posts(lines).explain()
+    assert capsys.readouterr().out.count("lengthOfJsonArray") == 1
